@@ -1,0 +1,24 @@
+import pytest
+
+from payguard.plans import oracles, reporting
+from tests.conftest import assert_same_rows
+
+KEYS = {
+    "payment_rollup": ["year", "month", "transaction_type", "region"],
+    "hash_segment": ["nameOrig"],
+    "product_join": ["year", "month", "transaction_type", "region"],
+    "credit_rollup": ["year", "month", "segment", "region"],
+}
+
+
+@pytest.mark.parametrize("name", sorted(KEYS))
+def test_mart_matches_reference_sql(spark, sf001, name):
+    df = getattr(reporting, name)(spark, sf001)
+    assert_same_rows(df, oracles.reference_sql(name), sf001, KEYS[name])
+
+
+def test_region_bucket_example(spark):
+    from pyspark.sql import functions as F
+    from payguard.functions.columns import md5_bucket
+    row = spark.range(1).select(md5_bucket(F.lit("C123")).alias("b")).first()
+    assert row.b == 47
