@@ -17,3 +17,12 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(base_dir, name))
     return df.select(*columns) if columns else df
+
+
+def stream_source(base_dir: str, name: str) -> str:
+    """Path pattern for reading a table as a file stream.
+
+    File streams need a folder or a glob; the one-character class matches the
+    table whether it is stored as a single file or as a folder of files.
+    """
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
