@@ -196,9 +196,13 @@ def annual_scorecard(payments: DataFrame, support: DataFrame, targets: DataFrame
 def health_score(scorecard: DataFrame) -> DataFrame:
     """Per year: safety, revenue and satisfaction attainment, their mean, status and priority."""
     loss = F.col("fraud_amount") * 0.05
+    # least/greatest skip nulls, so every clamp below is guarded by an explicit null test
+    raw_safety = 100 - 500 * loss / F.col("revenue")
     safety = F.when(F.col("revenue").isNull() | (F.col("revenue") == 0), F.lit(100.0)) \
-        .otherwise(F.least(F.lit(100.0), F.greatest(F.lit(0.0), 100 - 500 * loss / F.col("revenue"))))
-    rev_att = F.least(F.lit(100.0), F.lit(100.0) * null_ratio("revenue", "revenue_target"))
+        .when(raw_safety.isNull(), F.lit(None).cast("double")) \
+        .otherwise(F.least(F.lit(100.0), F.greatest(F.lit(0.0), raw_safety)))
+    rev_ratio = F.lit(100.0) * null_ratio("revenue", "revenue_target")
+    rev_att = F.when(rev_ratio.isNull(), F.lit(None).cast("double")).otherwise(F.least(F.lit(100.0), rev_ratio))
     csat_att = F.lit(100.0) * null_ratio("csat", "csat_target")
     parts = F.array_compact(F.array(safety, rev_att, csat_att))
     score = F.aggregate(parts, F.lit(0.0), lambda acc, x: acc + x) / F.size(parts)

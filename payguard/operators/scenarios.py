@@ -59,8 +59,10 @@ def limit_impact(summary: DataFrame, products: DataFrame, scenarios: DataFrame)
     new_loss = F.when(r < 1, loss * (F.lit(1.0) - F.least(F.lit(0.8), 1.5 * (1 - r)))) \
         .otherwise(loss * (F.lit(1.0) + F.least(F.lit(0.3), 0.3 * (r - 1))))
     share = F.least(F.lit(0.15), F.greatest(F.lit(0.02), F.lit(0.05) - 0.1 * (r - 1)))
+    known = r.isNotNull()
     return j.select("scenario_id", "year", "month", "transaction_type", r.alias("ratio"), loss.alias("loss"),
-                    new_loss.alias("new_loss"), F.floor(F.col("total_count") * share).cast("long").alias("affected"))
+                    F.when(known, new_loss).alias("new_loss"),
+                    F.when(known, F.floor(F.col("total_count") * share)).cast("long").alias("affected"))
 
 
 def budget_impact(campaign: DataFrame, scenarios: Sequence[tuple[str, float, Sequence[tuple[str, float]]]]) -> DataFrame:
@@ -93,7 +95,9 @@ def budget_impact(campaign: DataFrame, scenarios: Sequence[tuple[str, float, Seq
 def credit_stress(summary: DataFrame, scenarios: DataFrame, k: float = 15.0) -> DataFrame:
     """NPL, interest income and margin per period and segment under limit and rate changes."""
     j = summary.join(scenarios, "segment")
-    new_npl = F.greatest(F.lit(0.1), F.col("npl_rate") + F.lit(k) * F.col("limit_change")) + 0.1 * F.col("rate_change")
+    shifted = F.col("npl_rate") + F.lit(k) * F.col("limit_change")
+    new_npl = F.when(shifted.isNull(), F.lit(None).cast("double")) \
+        .otherwise(F.greatest(F.lit(0.1), shifted) + 0.1 * F.col("rate_change"))
     new_rate = F.col("interest_rate") + F.col("rate_change")
     new_interest = F.when(F.col("interest_rate") == 0, F.col("revenue_interest")) \
         .otherwise(F.col("revenue_interest") * new_rate / F.col("interest_rate"))
