@@ -2,10 +2,15 @@
 
 A window partitioned only by a group key sends the whole group to one task,
 and an unpartitioned window sends the whole table to one task.  These helpers
-instead range-partition on (group, order) so a hot group is split over many
-tasks, compute totals inside each task, and add per-task offsets taken from a
-small table with one row per (task, group) pair.  Every step is a DataFrame
-operation, so results do not depend on partitioning and tasks can be retried.
+instead cut the key space (group columns, then order columns) into ranges at
+boundaries taken from a sample, so a hot group is split over many tasks.
+Each range is numbered or summed on its own, and per-range offsets come from
+a small table with one row per (range, group).
+
+Range membership is a pure function of a row's key and the sampled
+boundaries, so every branch of the plan and every retried task assigns a row
+to the same range; results do not depend on partitioning or on adaptive
+execution.
 """
 
 from __future__ import annotations
@@ -15,7 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID = "_range_part"
+_BUCKET = "_range_bucket"
+_SAMPLES_PER_BUCKET = 20
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -24,48 +30,76 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str],
+def _at_or_after(keys: Sequence[str], bound: tuple) -> Column:
+    """Row key >= bound in lexicographic order (nulls sort first and are never >= a bound)."""
+    cond = None
+    for i in range(len(keys) - 1, -1, -1):
+        k, v = F.col(keys[i]), F.lit(bound[i])
+        step = (k >= v) if cond is None else ((k > v) | ((k == v) & cond))
+        cond = step
+    return F.coalesce(cond, F.lit(False))
+
+
+def range_bucket(df: DataFrame, keys: Sequence[str], buckets: int, seed: int = 17) -> Column:
+    """Bucket index 0..buckets-1, increasing with the key, from sampled boundaries.
+
+    The boundaries (at most buckets - 1 key tuples) are read on the driver
+    like any fitted parameter.
+    """
+    n = df.count()
+    if n == 0 or buckets <= 1:
+        return F.lit(0)
+    frac = min(1.0, _SAMPLES_PER_BUCKET * buckets / n)
+    rows = df.select(*keys).dropna().sample(False, frac, seed).orderBy(*keys).collect()
+    if not rows:
+        return F.lit(0)
+    bounds = []
+    for i in range(1, buckets):
+        b = tuple(rows[min(len(rows) - 1, i * len(rows) // buckets)])
+        if not bounds or b != bounds[-1]:
+            bounds.append(b)
+    expr = F.lit(0)
+    for b in bounds:
+        expr = expr + _at_or_after(keys, b).cast("int")
+    return expr
+
+
+def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str],
                    values: Sequence[str], suffix: str = "_before",
                    partitions: int | None = None) -> DataFrame:
-    """Add `<v><suffix>`: the sum of `v` over earlier rows of the same group.
+    """Add `<v><suffix>`: the sum of `v` over earlier rows (ascending `order`) of the same group.
 
-    Rows must be unique on groups + order for the result to be well defined
-    (pre-aggregate ties first).  `order` may hold `desc()` columns.
+    Rows must be unique on groups + order (pre-aggregate ties first).  For a
+    descending order pass a negated column.
     """
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    g, o = list(groups), list(order)
     n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in groups], *order_cols) \
-        .withColumn(_PID, F.spark_partition_id())
-    within = Window.partitionBy(_PID, *groups).orderBy(*order_cols) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_loc_{v}") for v in values])
-    per_task = ranged.groupBy(_PID, *groups).agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
-    earlier = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_task.select(_PID, *groups,
-                              *[F.coalesce(F.sum(f"_tot_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}")
-                                for v in values])
-    out = local.join(offsets, on=[_PID, *groups], how="inner")
-    keep = [c for c in df.columns]
-    return out.select(*keep, *[(F.col(f"_loc_{v}") + F.col(f"_off_{v}")).alias(f"{v}{suffix}") for v in values])
+    b = df.withColumn(_BUCKET, range_bucket(df, g + o, n))
+    within = Window.partitionBy(_BUCKET, *g).orderBy(*o).rowsBetween(Window.unboundedPreceding, -1)
+    local = b.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_loc_{v}") for v in values])
+    per_range = b.groupBy(_BUCKET, *g).agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
+    earlier = Window.partitionBy(*g).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(_BUCKET, *g, *[F.coalesce(F.sum(f"_tot_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}")
+                                                for v in values])
+    out = local.join(offsets, on=[_BUCKET, *g], how="inner")
+    return out.select(*df.columns, *[(F.col(f"_loc_{v}") + F.col(f"_off_{v}")).alias(f"{v}{suffix}") for v in values])
 
 
 def global_positions(df: DataFrame, order: Sequence[str], name: str = "position",
                      partitions: int | None = None) -> DataFrame:
     """0-based position of each row in the total order `order` (must be unique).
 
-    Numbers rows inside each range partition with monotonically_increasing_id
-    (its low 33 bits count rows within a task) and adds the row count of all
-    earlier tasks; no single task sees more than its own range.
+    Rows are numbered inside their key range and shifted by the row count of
+    all earlier ranges (one row per range, so the offset table is tiny).
     """
     n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order) \
-        .withColumn(_PID, F.spark_partition_id()) \
-        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-    counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PID, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    # one row per task: a proven small side
-    out = ranged.join(F.broadcast(offsets), on=_PID, how="inner")
+    b = df.withColumn(_BUCKET, range_bucket(df, list(order), n))
+    local = b.withColumn("_local", F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)) - 1)
+    counts = b.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_BUCKET, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    # one row per key range: a proven small side
+    out = local.join(F.broadcast(offsets), on=_BUCKET, how="inner")
     return out.select(*df.columns, (F.col("_off") + F.col("_local")).cast("long").alias(name))
 
 
@@ -74,8 +108,8 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "
     """Exact median of `value` per group (mean of the two middle values for an even count).
 
     Works on (group, value) counts and running counts, so no task has to hold
-    a whole group's values in memory.  Null values are ignored; groups with no
-    value get no row.
+    a whole group's values in memory.  Null and NaN values are ignored; groups
+    with no value get no row.
     """
     return exact_quantiles(df, groups, value, {name: 0.5}, partitions=partitions)
 
@@ -101,12 +135,13 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: dic
     for name, q in probs.items():
         h = F.lit(q) * (F.col("_n") - 1)
         lo, hi = F.floor(h), F.ceil(h)
-        frac = h - lo
-        covers = lambda pos: (F.col("_c_before") <= pos) & (pos < F.col("_c_before") + F.col("_c"))
+
+        def covers(pos):
+            return (F.col("_c_before") <= pos) & (pos < F.col("_c_before") + F.col("_c"))
         picks.append(F.max(F.when(covers(lo), F.col(value).cast("double"))).alias(f"_{name}_lo"))
         picks.append(F.max(F.when(covers(hi), F.col(value).cast("double"))).alias(f"_{name}_hi"))
-        picks.append(F.first(frac).alias(f"_{name}_frac"))
+        picks.append(F.first(h - lo).alias(f"_{name}_frac"))
     agg = ranked.groupBy(*g).agg(*picks)
     keep = [c for c in g if c != "_all"]
     return agg.select(*keep, *[(F.col(f"_{n}_lo") + F.col(f"_{n}_frac") * (F.col(f"_{n}_hi") - F.col(f"_{n}_lo"))).alias(n)
-                            for n in probs])
+                               for n in probs])

@@ -111,3 +111,11 @@ def test_scale_onehot_uses_population_std(spark):
     assert got[(3, "x")] == pytest.approx(0.0)
     assert got[(3, "t=a")] == 0.0 and got[(3, "t=b")] == 0.0
     assert got[(4, "t=a")] == 1.0  # mode tie between a and b goes to the smaller value
+
+
+def test_temporal_split_sizes_on_table(spark, sf001):
+    rows = training.temporal_split(spark, sf001).collect()
+    n = len(rows)
+    counts = {s: sum(1 for r in rows if r.split == s) for s in ("train", "val", "test")}
+    assert counts["train"] == int(n * 0.7) and counts["train"] + counts["val"] == int(n * (0.7 + 0.15))
+    assert sorted(r.position for r in rows) == list(range(n))

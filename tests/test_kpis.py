@@ -117,3 +117,13 @@ def test_target_gap_status_rules(spark):
     got = {r.kpi_name: r for r in kpis.target_gap(targets, actuals).collect()}
     assert got["total_revenue"].target == 200.0 and got["total_revenue"].status == "warning"
     assert got["fraud_rate"].status == "warning" and got["fraud_rate"].overall == "danger"
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_global_positions_are_exact_for_any_partitioning(spark, parts):
+    from payguard.functions.ordering import global_positions
+    rows = [(i % 17, i) for i in range(997)]
+    df = spark.createDataFrame(rows, "a long, b long").repartition(5)
+    got = {(r.a, r.b): r.position for r in global_positions(df, ["a", "b"], partitions=parts).collect()}
+    want = {k: i for i, k in enumerate(sorted(rows))}
+    assert got == want
