@@ -30,22 +30,18 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def _at_or_after(keys: Sequence[str], bound: tuple) -> Column:
-    """Row key >= bound in lexicographic order (nulls sort first and are never >= a bound)."""
-    cond = None
-    for i in range(len(keys) - 1, -1, -1):
-        k, v = F.col(keys[i]), F.lit(bound[i])
-        step = (k >= v) if cond is None else ((k > v) | ((k == v) & cond))
-        cond = step
-    return F.coalesce(cond, F.lit(False))
+MAX_RANGES = 128
 
 
 def range_bucket(df: DataFrame, keys: Sequence[str], buckets: int, seed: int = 17) -> Column:
     """Bucket index 0..buckets-1, increasing with the key, from sampled boundaries.
 
     The boundaries (at most buckets - 1 key tuples) are read on the driver
-    like any fitted parameter.
+    like any fitted parameter.  A row's bucket is the number of boundaries at
+    or below its key, compared as one struct so the expression stays small.
+    Rows with a null key go to bucket 0, matching nulls-first ordering.
     """
+    buckets = max(1, min(int(buckets), MAX_RANGES))
     n = df.count()
     if n == 0 or buckets <= 1:
         return F.lit(0)
@@ -58,9 +54,12 @@ def range_bucket(df: DataFrame, keys: Sequence[str], buckets: int, seed: int = 1
         b = tuple(rows[min(len(rows) - 1, i * len(rows) // buckets)])
         if not bounds or b != bounds[-1]:
             bounds.append(b)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    key = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
     expr = F.lit(0)
     for b in bounds:
-        expr = expr + _at_or_after(keys, b).cast("int")
+        lit = F.struct(*[F.lit(v).cast(types[k]).alias(f"k{i}") for i, (k, v) in enumerate(zip(keys, b))])
+        expr = expr + F.coalesce((key >= lit).cast("int"), F.lit(0))
     return expr
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from payguard.functions.columns import (PAYMENT_TYPES, count_if, md5_bucket, period_columns,
                                         region_of_bucket, safe_ratio, step_date, sum0)
 from payguard.functions.ordering import running_totals
+from payguard.session import materialize
 
 PAYMENT_KEY = ["year", "month", "transaction_type", "region"]
 
@@ -84,6 +85,9 @@ def account_profile(wallet: DataFrame) -> DataFrame:
         (F.col("amt") / F.col("active_days")).cast("double").alias("daily_txn_amount"),
         (F.col("amt") * 30 / F.col("active_days")).cast("double").alias("monthly_volume"),
     )
+    # The account-month table is read three times below (ranking sample, counts,
+    # final join); write it once instead of re-aggregating the ledger each time.
+    acct = acct.transform(materialize)
     levels = acct.groupBy("year", "month", "monthly_volume").agg(F.count(F.lit(1)).alias("_c"))
     ranked = running_totals(levels, ["year", "month"], ["monthly_volume"], ["_c"])
     sizes = levels.groupBy("year", "month").agg(F.sum("_c").alias("_n"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payguard.functions.ordering import running_totals
+from payguard.session import materialize
 
 HOUR_MICROS = 3600 * 1_000_000
 
@@ -32,6 +33,8 @@ def behaviour_signals(events: DataFrame) -> DataFrame:
         "request_id", "external_user_id", "device_info", "ip_address",
         F.coalesce("event_time", "received_at").alias("t")).withColumn("_us", F.unix_micros("t"))
     ev = ev.withColumn("_ord", F.struct(F.col("_us").alias("u"), F.col("request_id").alias("id")))
+    # parsed events feed five branches; materialise them once
+    ev = ev.transform(materialize)
     data = ev.groupBy("external_user_id", "_us").agg(F.count(F.lit(1)).alias("c")).withColumn("_kind", F.lit(1))
     queries = ev.select("external_user_id", (F.col("_us") - HOUR_MICROS).alias("_us")).distinct() \
         .withColumn("c", F.lit(0).cast("long")).withColumn("_kind", F.lit(0))

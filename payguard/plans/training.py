@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payguard.operators import features as feat
 from payguard.operators import models
-from payguard.session import checkpoint_root
+from payguard.session import checkpoint_root, materialize
 from payguard.sources.tables import read_table
 
 SAMPLE_COLUMNS = ["TransactionID", "isFraud", "TransactionDT", "TransactionAmt"]
@@ -32,7 +32,7 @@ def master_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def split_master(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joined master table with time-split labels, checkpointed: every fit re-reads it."""
     checkpoint_root(spark)
-    return feat.temporal_split(master_table(spark, base_dir)).checkpoint(eager=True)
+    return feat.temporal_split(master_table(spark, base_dir)).transform(materialize)
 
 
 def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def encoded_master(spark: SparkSession, base_dir: str):
 
 def fitted_candidates(spark: SparkSession, base_dir: str, params: models.CandidateParams = models.CandidateParams()):
     encoded, enc = encoded_master(spark, base_dir)
-    encoded = encoded.checkpoint(eager=True)
+    encoded = encoded.transform(materialize)
     fitted = models.fit_candidates(encoded, enc.columns, params)
     return fitted, encoded, enc
 
@@ -139,7 +139,7 @@ def anomaly_score(spark: SparkSession, base_dir: str, n_trees: int = 100, contam
     encoded, enc = encoded_master(spark, base_dir)
     cols = enc.numeric
     forest = models.fit_isolation_forest(encoded, cols, n_trees=n_trees, seed=seed).toPandas()
-    raw = models.score_isolation_forest(encoded, cols, forest).checkpoint(eager=True)
+    raw = models.score_isolation_forest(encoded, cols, forest).transform(materialize)
     rng = raw.agg(F.min("raw_score").alias("lo"), F.max("raw_score").alias("hi")).first()
     span = (rng.hi - rng.lo) if rng.hi is not None else 0.0
     scaled = raw.select("TransactionID", (F.lit(0.0) if not span else (F.col("raw_score") - rng.lo) / span)
@@ -177,17 +177,17 @@ def train_fraud_model(spark: SparkSession, base_dir: str, params: models.Candida
     import json
     from payguard.session import work_folder
     out = out_dir or work_folder(spark, "fraud-model")
-    master = _model_features(split_master(spark, base_dir)).checkpoint(eager=True)
+    master = _model_features(split_master(spark, base_dir)).transform(materialize)
     dataset_profile(spark, base_dir).write.json(f"{out}/validation")
     numeric, text = models.split_feature_columns(master)
     enc = models.fit_encoding(master, numeric, text)
     enc.vocab.write.parquet(f"{out}/encoding/vocabulary")
     spark.createDataFrame([(json.dumps({"numeric": enc.numeric, "text": enc.text, "medians": enc.medians,
                                         "modes": enc.modes}),)], "params string").write.text(f"{out}/encoding/params")
-    encoded = models.apply_ordinal(master, enc).checkpoint(eager=True)
+    encoded = models.apply_ordinal(master, enc).transform(materialize)
     fitted = models.fit_candidates(encoded, enc.columns, params)
-    pred = models.predict(fitted, encoded).checkpoint(eager=True)
-    metrics = models.evaluate_predictions(pred).checkpoint(eager=True)
+    pred = models.predict(fitted, encoded).transform(materialize)
+    metrics = models.evaluate_predictions(pred).transform(materialize)
     comparison = models.model_comparison(metrics)
     champion = comparison.where("is_champion").first().model_name
     pred.where(F.col("model_name") == champion).drop("model_name").write.partitionBy("split") \
@@ -242,8 +242,8 @@ def feedback_retrain(spark: SparkSession, base_dir: str, as_of=None, min_feedbac
             .withColumn("position", F.lit(None).cast("long")).drop("request_id")
         extra = extra.fillna(0, subset=[c for c in numeric if c in extra.columns])
         base_rows = master.unionByName(extra.select(*master.columns))
-    champ_data = models.apply_ordinal(master, enc).checkpoint(eager=True)
-    chall_data = models.apply_ordinal(base_rows, enc).checkpoint(eager=True) if merged else champ_data
+    champ_data = models.apply_ordinal(master, enc).transform(materialize)
+    chall_data = models.apply_ordinal(base_rows, enc).transform(materialize) if merged else champ_data
     champ = models.fit_candidates(champ_data, enc.columns, params, names=[model_name])
     chall = models.fit_candidates(chall_data, enc.columns, params, names=[model_name])
     val = champ_data.where(F.col("split") == "val")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -42,22 +42,30 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the shared checkpoint folder, registering it with the context.
 
     Order: the context's folder, then ``spark.checkpoint.dir``, then
-    ``fallback``.  Raises when none is available.
+    ``fallback``, then a folder under the session's warehouse directory
+    (where Spark keeps managed tables, so it is shared on a cluster).
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     root = configured or fallback
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_payguard_checkpoints"
     if not configured:
         spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and return it with its lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run of a job."""
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
