@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payguard.session import materialize
+
 _BUCKET = "_range_bucket"
 _SAMPLES_PER_BUCKET = 20
 
@@ -73,6 +75,7 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str],
     """
     g, o = list(groups), list(order)
     n = _partitions(df, partitions)
+    df = materialize(df)  # read three times: size, boundary sample, totals
     b = df.withColumn(_BUCKET, range_bucket(df, g + o, n))
     within = Window.partitionBy(_BUCKET, *g).orderBy(*o).rowsBetween(Window.unboundedPreceding, -1)
     local = b.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_loc_{v}") for v in values])
@@ -92,6 +95,7 @@ def global_positions(df: DataFrame, order: Sequence[str], name: str = "position"
     all earlier ranges (one row per range, so the offset table is tiny).
     """
     n = _partitions(df, partitions)
+    df = materialize(df)  # read three times: size, boundary sample, numbering
     b = df.withColumn(_BUCKET, range_bucket(df, list(order), n))
     local = b.withColumn("_local", F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)) - 1)
     counts = b.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))

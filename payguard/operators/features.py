@@ -131,5 +131,4 @@ def align_events(events: DataFrame, model_columns: list[str]) -> DataFrame:
     cols = [filled.get(c, F.lit(None)).alias(c) for c in model_columns if c not in
             ("hour", "day", "week", "log_amount", "entity_key")]
     base = events.select("request_id", *cols)
-    typed = base
-    return typed.select("*", *transaction_features(typed), entity_key(typed).alias("entity_key"))
+    return base.select("*", *transaction_features(base), entity_key(base).alias("entity_key"))

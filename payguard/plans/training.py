@@ -30,9 +30,14 @@ def master_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_master(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Joined master table with time-split labels, checkpointed: every fit re-reads it."""
+    """Joined master table with time-split labels, checkpointed: every fit re-reads it.
+
+    Positions are computed on the two key columns only and joined back.
+    """
     checkpoint_root(spark)
-    return feat.temporal_split(master_table(spark, base_dir)).transform(materialize)
+    keys = feat.temporal_split(card_txns(spark, base_dir).select("TransactionID", "TransactionDT")) \
+        .select("TransactionID", "position", "split")
+    return master_table(spark, base_dir).join(keys, "TransactionID").transform(materialize)
 
 
 def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
