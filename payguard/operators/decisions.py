@@ -24,9 +24,6 @@ DEFAULT_POLICY = {"fraud_threshold": 0.5, "block_transaction": True, "ban_user":
 POLICY_FIELDS = list(DEFAULT_POLICY)
 BLOCK_TYPES = ["user_id", "card_fingerprint"]
 
-# Largest policy change log accepted for the broadcast as-of join.
-MAX_POLICY_VERSIONS = 100_000
-
 REVIEW_MINUTES = 15
 
 
@@ -56,19 +53,28 @@ def policy_versions(changes: DataFrame) -> DataFrame:
 def attach_policy(events: DataFrame, changes: DataFrame, time_col: str = "received_at") -> DataFrame:
     """Add the policy in force at each event's time (as-of join on the change log).
 
-    The version table has one row per accepted settings change; its size is
-    checked before it is broadcast into the range join.
+    Each version is expanded to the calendar days it covers, and events join
+    on the day (an equi-join) with the exact interval test as a join
+    condition.  Days after the newest version's first day are folded onto
+    that day, so the open-ended newest version needs one row.  The expanded
+    table has one row per covered day and version, bounded by the calendar.
     """
     versions = policy_versions(changes)
-    n = versions.count()
-    if n > MAX_POLICY_VERSIONS:
-        raise ValueError(f"policy change log has {n} versions; more than {MAX_POLICY_VERSIONS} is not supported")
+    last_start = versions.agg(F.max(F.to_date("valid_from"))).first()[0]
     t = F.col(time_col)
-    cond = (t >= F.col("valid_from")) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
-    joined = events.join(F.broadcast(versions), cond, "left")
+    if last_start is None:
+        return events.select(*events.columns, F.lit(None).cast("long").alias("policy_change_id"),
+                             *[F.lit(DEFAULT_POLICY[f]).alias(f) for f in POLICY_FIELDS])
+    last_day = F.lit(last_start).cast("date")
+    days = versions.select("*", F.explode(F.sequence(
+        F.to_date("valid_from"), F.least(F.to_date(F.coalesce("valid_to", "valid_from")), last_day))).alias("_day"))
+    keyed = events.withColumn("_day", F.least(F.to_date(t), last_day))
+    cond = (keyed["_day"] == days["_day"]) & (t >= days["valid_from"]) \
+        & (days["valid_to"].isNull() | (t < days["valid_to"]))
+    joined = keyed.join(days, cond, "left")
     return joined.select(
-        *events.columns, "policy_change_id",
-        *[F.coalesce(F.col(f), F.lit(DEFAULT_POLICY[f])).alias(f) for f in POLICY_FIELDS])
+        *[keyed[c] for c in events.columns], days["policy_change_id"],
+        *[F.coalesce(days[f], F.lit(DEFAULT_POLICY[f])).alias(f) for f in POLICY_FIELDS])
 
 
 def active_seed_entries(seed: DataFrame) -> DataFrame:

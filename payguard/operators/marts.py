@@ -233,11 +233,10 @@ def campaign_rollup(campaigns: DataFrame, periods: DataFrame) -> DataFrame:
     agg = valid.groupBy("year", "month", tidy_channel().alias("channel")).agg(
         F.avg("cac").alias("avg_cac"), F.avg("roi").alias("avg_roi"), F.avg("conversion").alias("avg_conversion"),
         F.sum("clicks").alias("total_clicks"), F.sum("impressions").alias("total_impressions"))
-    scale = agg.agg(F.avg("avg_conversion").alias("_m")).select(
-        F.lit(1).alias("_k"), F.when(F.col("_m") > 1, F.lit(100.0)).otherwise(F.lit(1.0)).alias("_div"))
-    # one-row scale factor joined on a constant key
-    agg = agg.withColumn("_k", F.lit(1)).join(F.broadcast(scale), "_k") \
-        .withColumn("avg_conversion", F.col("avg_conversion") / F.col("_div"))
+    # conversions reported in percent are recognised by their overall mean
+    mean_conv = agg.agg(F.avg("avg_conversion")).first()[0]
+    div = 100.0 if mean_conv is not None and mean_conv > 1 else 1.0
+    agg = agg.withColumn("avg_conversion", F.col("avg_conversion") / F.lit(div))
     spend = F.col("avg_cac") * F.col("total_impressions") * F.col("avg_conversion")
     ltv = F.col("avg_cac") * (F.lit(1.0) + F.col("avg_roi") / 100)
     return agg.select(

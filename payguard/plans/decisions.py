@@ -181,10 +181,8 @@ def decision_counters(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
     """Totals, blocks, reviews, last-24-hour volume and open alerts up to `as_of` (default the latest)."""
     log = decision_log(spark, base_dir)
     if as_of is None:
-        log = log.withColumn("_k", F.lit(1)).join(
-            F.broadcast(log.agg(F.max("received_at").alias("_as_of")).withColumn("_k", F.lit(1))), "_k")
-    else:
-        log = log.withColumn("_as_of", F.lit(as_of).cast("timestamp"))
+        as_of = log.agg(F.max("received_at")).first()[0]
+    log = log.withColumn("_as_of", F.lit(as_of).cast("timestamp"))
     log = log.where(F.col("received_at") <= F.col("_as_of"))
     day_ago = F.col("_as_of") - F.expr("INTERVAL 24 HOURS")
     n = lambda c: F.count(F.when(c, F.lit(1))).cast("long")

@@ -43,17 +43,15 @@ def split_master(spark: SparkSession, base_dir: str) -> DataFrame:
 def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key coverage, identity nulls, row counts and fraud share of the training data."""
     tx, ident = card_txns(spark, base_dir), card_identity(spark, base_dir)
-    keys = tx.select("TransactionID")
-    matched = ident.select("TransactionID").join(keys, "TransactionID", "left_semi").agg(
-        F.count(F.lit(1)).alias("_m"))
-    n_ident = ident.agg(F.count(F.lit(1)).alias("n_identity"))
-    joined = tx.select("TransactionID", "isFraud").join(ident.select("TransactionID", "id_01"), "TransactionID", "left")
-    tx_stats = joined.agg(F.count(F.lit(1)).alias("n_transactions"),
-                          F.count(F.when(F.col("id_01").isNull(), F.lit(1))).alias("_null_id01"),
-                          F.count(F.when(F.col("isFraud") == 1, F.lit(1))).alias("fraud_count"))
+    # one full outer join on the key, then one aggregate for every statistic
+    both = tx.select("TransactionID", "isFraud", F.lit(True).alias("_tx")).join(
+        ident.select("TransactionID", "id_01", F.lit(True).alias("_id")), "TransactionID", "full_outer")
+    in_tx, in_id = F.coalesce("_tx", F.lit(False)), F.coalesce("_id", F.lit(False))
+    one = both.agg(F.count(F.when(in_tx, 1)).alias("n_transactions"), F.count(F.when(in_id, 1)).alias("n_identity"),
+                   F.count(F.when(in_tx & in_id, 1)).alias("_m"),
+                   F.count(F.when(in_tx & F.col("id_01").isNull(), 1)).alias("_null_id01"),
+                   F.count(F.when(in_tx & (F.col("isFraud") == 1), 1)).alias("fraud_count"))
     only_ident = len([c for c in ident.columns if c != "TransactionID" and c not in tx.columns])
-    one = tx_stats.withColumn("_k", F.lit(1)).join(n_ident.withColumn("_k", F.lit(1)), "_k") \
-        .join(matched.withColumn("_k", F.lit(1)), "_k")
     pct = lambda a, b, places: F.when(F.col(b) > 0, F.round(F.lit(100.0) * F.col(a) / F.col(b), places)) \
         .otherwise(F.lit(0.0))
     return one.select(F.col("n_transactions").cast("long"), F.col("n_identity").cast("long"),
