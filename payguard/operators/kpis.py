@@ -429,19 +429,27 @@ def retention_matrix(support: DataFrame, credit: DataFrame) -> DataFrame:
     p = s.select("year", "month", period_index().alias("_p"), churn.alias("churn")).where(F.col("churn").isNotNull())
     i = p.select(F.col("year").alias("cohort_year"), F.col("month").alias("cohort_month"), F.col("_p").alias("_i"))
     j = p.select("year", "month", F.col("_p").alias("_j"), "churn")
-    # The period list is bounded by the calendar; both sides are broadcast-sized.
-    pairs = i.join(F.broadcast(j), F.col("_j") >= F.col("_i"))
+    span = p.agg(F.min("_p"), F.max("_p")).first()
+    if span[0] is None:
+        return _empty_retention(support)
+    # every (cohort, period) pair: the period list is bounded by the calendar
+    grid = i.select("*", F.explode(F.sequence(F.lit(span[0]), F.lit(span[1]))).alias("_j")).join(j, "_j")
     cohort = Window.partitionBy("_i").orderBy("_j").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    keep = F.when(F.col("_j") == F.col("_i"), F.lit(1.0)).otherwise(F.lit(1.0) - F.col("churn"))
-    upper = pairs.select("cohort_year", "cohort_month", "year", "month", "_i", "_j",
-                         (F.lit(100.0) * F.product(keep).over(cohort)).alias("value"))
-    lower = i.join(F.broadcast(j), F.col("_j") < F.col("_i")).select(
-        "cohort_year", "cohort_month", "year", "month", "_i", "_j", F.lit(0.0).alias("value"))
+    keep = F.when(F.col("_j") <= F.col("_i"), F.lit(1.0)).otherwise(F.lit(1.0) - F.col("churn"))
+    upper = grid.where(F.col("_j") >= F.col("_i")).select(
+        "cohort_year", "cohort_month", "year", "month", (F.lit(100.0) * F.product(keep).over(cohort)).alias("value"))
+    lower = grid.where(F.col("_j") < F.col("_i")).select(
+        "cohort_year", "cohort_month", "year", "month", F.lit(0.0).alias("value"))
     return upper.unionByName(lower).select(
         F.col("cohort_year").cast("int"), F.col("cohort_month").cast("int"), F.col("year").cast("int"),
         F.col("month").cast("int"), "value")
 
 
+def _empty_retention(like: DataFrame) -> DataFrame:
+    return like.sparkSession.createDataFrame(
+        [], "cohort_year int, cohort_month int, year int, month int, value double")
+
+
 def account_ranking(profiles: DataFrame, year: int | None = None, month: int | None = None,
                     risk_level: str | None = None, min_anomaly: float | None = None) -> DataFrame:
     """Rank one period's account profiles by anomaly, then volume, then id.
