@@ -35,9 +35,12 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 MAX_RANGES = 128
 
 
-def range_bucket(df: DataFrame, keys: Sequence[str], buckets: int, seed: int = 17) -> Column:
+def range_bucket(df: DataFrame, keys: Sequence[str], buckets: int, seed: int = 17) -> Column | None:
     """Bucket index 0..buckets-1, increasing with the key, from sampled boundaries.
 
+    Returns None when one range holds everything (empty input, one range
+    requested, or only null keys).
+
     The boundaries (at most buckets - 1 key tuples) are read on the driver
     like any fitted parameter.  A row's bucket is the number of boundaries at
     or below its key, compared as one struct so the expression stays small.
@@ -46,11 +49,11 @@ def range_bucket(df: DataFrame, keys: Sequence[str], buckets: int, seed: int = 1
     buckets = max(1, min(int(buckets), MAX_RANGES))
     n = df.count()
     if n == 0 or buckets <= 1:
-        return F.lit(0)
+        return None
     frac = min(1.0, _SAMPLES_PER_BUCKET * buckets / n)
     rows = df.select(*keys).dropna().sample(False, frac, seed).orderBy(*keys).collect()
     if not rows:
-        return F.lit(0)
+        return None
     bounds = []
     for i in range(1, buckets):
         b = tuple(rows[min(len(rows) - 1, i * len(rows) // buckets)])
@@ -76,7 +79,11 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str],
     g, o = list(groups), list(order)
     n = _partitions(df, partitions)
     df = materialize(df)  # read three times: size, boundary sample, totals
-    b = df.withColumn(_BUCKET, range_bucket(df, g + o, n))
+    bucket = range_bucket(df, g + o, n)
+    if bucket is None:
+        one = Window.partitionBy(*g).orderBy(*o).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select("*", *[F.coalesce(F.sum(v).over(one), F.lit(0)).alias(f"{v}{suffix}") for v in values])
+    b = df.withColumn(_BUCKET, bucket)
     within = Window.partitionBy(_BUCKET, *g).orderBy(*o).rowsBetween(Window.unboundedPreceding, -1)
     local = b.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_loc_{v}") for v in values])
     per_range = b.groupBy(_BUCKET, *g).agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
@@ -96,7 +103,10 @@ def global_positions(df: DataFrame, order: Sequence[str], name: str = "position"
     """
     n = _partitions(df, partitions)
     df = materialize(df)  # read three times: size, boundary sample, numbering
-    b = df.withColumn(_BUCKET, range_bucket(df, list(order), n))
+    bucket = range_bucket(df, list(order), n)
+    if bucket is None:
+        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
+    b = df.withColumn(_BUCKET, bucket)
     local = b.withColumn("_local", F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)) - 1)
     counts = b.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
