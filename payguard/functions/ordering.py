@@ -26,6 +26,16 @@ _BUCKET = "_range_bucket"
 _SAMPLES_PER_BUCKET = 20
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on `keys` where null keys match each other (group keys may be null)."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    extra = [c for c in right.columns if c not in keys]
+    return left.join(right, cond, how).select(*[left[c] for c in left.columns], *[right[c] for c in extra])
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -90,7 +100,7 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str],
     earlier = Window.partitionBy(*g).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(_BUCKET, *g, *[F.coalesce(F.sum(f"_tot_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}")
                                                 for v in values])
-    out = local.join(offsets, on=[_BUCKET, *g], how="inner")
+    out = join_on_keys(local, offsets, [_BUCKET, *g])
     return out.select(*df.columns, *[(F.col(f"_loc_{v}") + F.col(f"_off_{v}")).alias(f"{v}{suffix}") for v in values])
 
 
@@ -143,7 +153,7 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: dic
         .groupBy(*g, value).agg(F.count(F.lit(1)).alias("_c"))
     ranked = running_totals(vals, g, [value], ["_c"], partitions=partitions)  # _c_before
     sizes = vals.groupBy(*g).agg(F.sum("_c").alias("_n"))
-    ranked = ranked.join(sizes, on=g, how="inner")
+    ranked = join_on_keys(ranked, sizes, g)
     picks = []
     for name, q in probs.items():
         h = F.lit(q) * (F.col("_n") - 1)

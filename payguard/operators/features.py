@@ -28,10 +28,11 @@ def identity_join(txns: DataFrame, identity: DataFrame, check_unique: bool = Tru
     aggregate per side, run before the join).
     """
     if check_unique:
-        for name, side in (("card transactions", txns), ("identities", identity)):
-            dup = duplicate_keys(side.select(ID)).limit(1).collect()
-            if dup:
-                raise ValueError(f"duplicate {ID} {dup[0][ID]} in {name}")
+        keys = txns.select(ID, F.lit("card transactions").alias("_side")).unionByName(
+            identity.select(ID, F.lit("identities").alias("_side")))
+        dup = keys.groupBy("_side", ID).count().where(F.col("count") > 1).limit(1).collect()
+        if dup:
+            raise ValueError(f"duplicate {ID} {dup[0][ID]} in {dup[0]['_side']}")
     extra = [c for c in identity.columns if c != ID and c not in txns.columns]
     return txns.join(identity.select(ID, *extra), ID, "left")
 
