@@ -53,6 +53,9 @@ def _norm(v):
 
 
 def _close(a, b, rel=1e-6, abs_=1e-6):
+    if isinstance(a, int) and isinstance(b, int) and not isinstance(a, bool) and max(abs(a), abs(b)) > 2 ** 53:
+        # integers derived from doubles beyond 2^53 carry the doubles' rounding
+        return math.isclose(a, b, rel_tol=1e-12)
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is None and b is None
