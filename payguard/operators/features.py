@@ -17,10 +17,6 @@ ENTITY_PARTS = ["card1", "card2", "addr1", "DeviceInfo"]
 _UNIT = float(1 << 53)
 
 
-def duplicate_keys(df: DataFrame, key: str = ID) -> DataFrame:
-    return df.groupBy(key).count().where(F.col("count") > 1)
-
-
 def identity_join(txns: DataFrame, identity: DataFrame, check_unique: bool = True) -> DataFrame:
     """Card transactions left-joined to identities on TransactionID.
 
