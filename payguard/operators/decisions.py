@@ -160,21 +160,20 @@ def zone_distribution(scores: DataFrame, pairs: list[tuple[float, float]] | None
     """Count and share per zone for each (low, high) threshold pair; zero counts included.
 
     Scores are first reduced to (score, count), so the pair grid multiplies
-    distinct scores, not events.
+    distinct scores, not events.  The grid of pairs and zones is a small
+    parameter table, so every zone appears even without events.
     """
     pairs = pairs or [(0.35, 0.65)]
+    spark = scores.sparkSession
     dist = scores.select(F.coalesce(F.col("fraud_score"), F.lit(0.0)).alias("s")).groupBy("s") \
         .agg(F.count(F.lit(1)).alias("c"))
     grid = F.array(*[F.struct(F.lit(float(lo)).alias("low"), F.lit(float(hi)).alias("high")) for lo, hi in pairs])
     x = dist.select("s", "c", F.explode(grid).alias("g")).select("s", "c", "g.low", "g.high")
-    agg = x.groupBy("low", "high").agg(
-        F.sum(F.when(F.col("s") < F.col("low"), F.col("c")).otherwise(0)).alias("ALLOW"),
-        F.sum(F.when((F.col("s") >= F.col("low")) & (F.col("s") < F.col("high")), F.col("c")).otherwise(0))
-        .alias("REVIEW"),
-        F.sum(F.when(F.col("s") >= F.col("high"), F.col("c")).otherwise(0)).alias("BLOCK"),
-        F.sum("c").alias("_total"))
-    long = agg.select("low", "high", "_total", F.explode(F.array(*[
-        F.struct(F.lit(z).alias("zone"), F.col(z).alias("count")) for z in ("ALLOW", "REVIEW", "BLOCK")])).alias("z"))
-    return long.select("low", "high", F.col("z.zone").alias("zone"), F.col("z.count").cast("long").alias("count"),
-                       F.when(F.col("_total") > 0, F.lit(100.0) * F.col("z.count") / F.col("_total"))
-                       .otherwise(F.lit(0.0)).alias("pct"))
+    zone = F.when(F.col("s") < F.col("low"), "ALLOW").when(F.col("s") < F.col("high"), "REVIEW").otherwise("BLOCK")
+    counts = x.groupBy("low", "high", zone.alias("zone")).agg(F.sum("c").alias("n"))
+    total = dist.agg(F.sum("c")).first()[0] or 0
+    cells = spark.createDataFrame([(float(lo), float(hi), z) for lo, hi in pairs for z in ("ALLOW", "REVIEW", "BLOCK")],
+                                  "low double, high double, zone string")
+    out = cells.join(counts, ["low", "high", "zone"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    return out.select("low", "high", "zone", F.col("n").cast("long").alias("count"),
+                      (F.lit(100.0) * F.col("n") / F.lit(total) if total else F.lit(0.0)).alias("pct"))

@@ -127,3 +127,10 @@ def test_global_positions_are_exact_for_any_partitioning(spark, parts):
     got = {(r.a, r.b): r.position for r in global_positions(df, ["a", "b"], partitions=parts).collect()}
     want = {k: i for i, k in enumerate(sorted(rows))}
     assert got == want
+
+
+def test_zone_distribution_without_events(spark):
+    from payguard.operators.decisions import zone_distribution
+    df = spark.createDataFrame([], "fraud_score double")
+    got = {(r.zone, r["count"], r.pct) for r in zone_distribution(df).collect()}
+    assert got == {("ALLOW", 0, 0.0), ("REVIEW", 0, 0.0), ("BLOCK", 0, 0.0)}
