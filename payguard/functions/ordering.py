@@ -2,28 +2,26 @@
 
 A window partitioned only by a group key sends the whole group to one task,
 and an unpartitioned window sends the whole table to one task.  These helpers
-instead cut the key space (group columns, then order columns) into ranges at
-boundaries taken from a sample, so a hot group is split over many tasks.
+instead cut the key space (group columns, then order columns) into ranges, so a hot group is split over many tasks.
 Each range is numbered or summed on its own, and per-range offsets come from
 a small table with one row per (range, group).
 
-Range membership is a pure function of a row's key and the sampled
-boundaries, so every branch of the plan and every retried task assigns a row
-to the same range; results do not depend on partitioning or on adaptive
-execution.
+Spark deals the rows out by range, as many as the session has shuffle
+partitions, and each row is stored with the number of its range.  Everything
+after that reads the stored numbers, so every branch of the plan and every
+retried task sees the same ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payguard.session import materialize
 
 _BUCKET = "_range_bucket"
-_SAMPLES_PER_BUCKET = 20
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,46 +34,10 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right, cond, how).select(*[left[c] for c in left.columns], *[right[c] for c in extra])
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-MAX_RANGES = 128
-
-
-def range_bucket(df: DataFrame, keys: Sequence[str], buckets: int, seed: int = 17) -> Column | None:
-    """Bucket index 0..buckets-1, increasing with the key, from sampled boundaries.
-
-    Returns None when one range holds everything (empty input, one range
-    requested, or only null keys).
-
-    The boundaries (at most buckets - 1 key tuples) are read on the driver
-    like any fitted parameter.  A row's bucket is the number of boundaries at
-    or below its key, compared as one struct so the expression stays small.
-    Rows with a null key go to bucket 0, matching nulls-first ordering.
-    """
-    buckets = max(1, min(int(buckets), MAX_RANGES))
-    n = df.count()
-    if n == 0 or buckets <= 1:
-        return None
-    frac = min(1.0, _SAMPLES_PER_BUCKET * buckets / n)
-    rows = df.select(*keys).dropna().sample(False, frac, seed).orderBy(*keys).collect()
-    if not rows:
-        return None
-    bounds = []
-    for i in range(1, buckets):
-        b = tuple(rows[min(len(rows) - 1, i * len(rows) // buckets)])
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
-    expr = F.lit(0)
-    for b in bounds:
-        lit = F.struct(*[F.lit(v).cast(types[k]).alias(f"k{i}") for i, (k, v) in enumerate(zip(keys, b))])
-        expr = expr + F.coalesce((key >= lit).cast("int"), F.lit(0))
-    return expr
+def in_ranges(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Stored `df` with the number of each row's key range; numbers rise with the key, nulls first."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(n, *keys).withColumn(_BUCKET, F.spark_partition_id()))
 
 
 def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str],
@@ -87,13 +49,7 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str],
     descending order pass a negated column.
     """
     g, o = list(groups), list(order)
-    n = _partitions(df, partitions)
-    df = materialize(df)  # read three times: size, boundary sample, totals
-    bucket = range_bucket(df, g + o, n)
-    if bucket is None:
-        one = Window.partitionBy(*g).orderBy(*o).rowsBetween(Window.unboundedPreceding, -1)
-        return df.select("*", *[F.coalesce(F.sum(v).over(one), F.lit(0)).alias(f"{v}{suffix}") for v in values])
-    b = df.withColumn(_BUCKET, bucket)
+    b = in_ranges(df, g + o, partitions)
     within = Window.partitionBy(_BUCKET, *g).orderBy(*o).rowsBetween(Window.unboundedPreceding, -1)
     local = b.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_loc_{v}") for v in values])
     per_range = b.groupBy(_BUCKET, *g).agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
@@ -111,12 +67,7 @@ def global_positions(df: DataFrame, order: Sequence[str], name: str = "position"
     Rows are numbered inside their key range and shifted by the row count of
     all earlier ranges (one row per range, so the offset table is tiny).
     """
-    n = _partitions(df, partitions)
-    df = materialize(df)  # read three times: size, boundary sample, numbering
-    bucket = range_bucket(df, list(order), n)
-    if bucket is None:
-        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
-    b = df.withColumn(_BUCKET, bucket)
+    b = in_ranges(df, list(order), partitions)
     local = b.withColumn("_local", F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)) - 1)
     counts = b.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from payguard.functions.columns import count_if, null_ratio, period_index, safe_ratio, sum0
 from payguard.functions.ordering import exact_quantiles, global_positions
+from payguard.session import materialize
 
 PERIOD = ["year", "month"]
 
@@ -524,7 +525,7 @@ def service_stack(rules: DataFrame) -> DataFrame:
     b = rules.select("year", "month", F.col("service_b").alias("service"), F.col("revenue_b").alias("rev"),
                      "support_count")
     return a.unionByName(b).groupBy("year", "month", "service").agg(
-        F.sum("rev").alias("pair_revenue"), F.sum("support_count").cast("long").alias("users"))
+        F.sum(F.col("rev").cast("decimal(38,6)")).cast("double").alias("pair_revenue"), F.sum("support_count").cast("long").alias("users"))
 
 
 def service_totals(stack: DataFrame, top: int = 10) -> DataFrame:
@@ -535,6 +536,7 @@ def service_totals(stack: DataFrame, top: int = 10) -> DataFrame:
 
 def portfolio_quadrant(stack: DataFrame) -> DataFrame:
     """Star, cash cow, question mark or dog against the period's exact medians."""
+    stack = materialize(stack)  # one set of sums for the medians and for what is compared with them
     med_rev = exact_quantiles(stack, PERIOD, "pair_revenue", {"_mr": 0.5})
     med_users = exact_quantiles(stack, PERIOD, "users", {"_mu": 0.5})
     j = stack.join(med_rev, PERIOD).join(med_users, PERIOD)

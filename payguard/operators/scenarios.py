@@ -38,7 +38,7 @@ def fee_impact(summary: DataFrame, products: DataFrame, scenarios: DataFrame) ->
     """Revenue under a new fee rate with a volume response of -0.5 x the relative fee change."""
     old = products.select("transaction_type", F.col("fee_rate").alias("old_rate"))
     j = summary.join(scenarios, "transaction_type").join(old, "transaction_type")
-    v = F.lit(-0.5) * (F.col("new_rate") - F.col("old_rate")) / F.col("old_rate")
+    v = F.try_divide(F.lit(-0.5) * (F.col("new_rate") - F.col("old_rate")), F.col("old_rate"))
     old_rev = F.col("total_amount") * F.col("old_rate")
     new_rev = F.col("total_amount") * F.col("new_rate") * (F.lit(1.0) + v)
     out = j.select("scenario_id", "year", "month", "transaction_type", old_rev.alias("old_revenue"),
@@ -54,7 +54,7 @@ def limit_impact(summary: DataFrame, products: DataFrame, scenarios: DataFrame)
     """Fraud loss and affected payments when a type's transaction limit changes."""
     lim = products.select("transaction_type", "txn_limit")
     j = summary.join(scenarios, "transaction_type").join(lim, "transaction_type")
-    r = F.col("new_limit") / F.col("txn_limit")
+    r = F.try_divide(F.col("new_limit"), F.col("txn_limit"))
     loss = F.col("fraud_amount")
     new_loss = F.when(r < 1, loss * (F.lit(1.0) - F.least(F.lit(0.8), 1.5 * (1 - r)))) \
         .otherwise(loss * (F.lit(1.0) + F.least(F.lit(0.3), 0.3 * (r - 1))))
@@ -68,7 +68,8 @@ def limit_impact(summary: DataFrame, products: DataFrame, scenarios: DataFrame)
 def budget_impact(campaign: DataFrame, scenarios: Sequence[tuple[str, float, Sequence[tuple[str, float]]]]) -> DataFrame:
     """New users per period and budget split: blended CAC, per-channel CAC, verification and activation.
 
-    A channel without campaign rows in a period costs 500,000 per user.
+    A channel without campaign rows in a period costs 500,000 per user; one that cost nothing adds no
+    users of its own, as their number has no bound.
     """
     flat = [(sid, budget, ch, w) for sid, budget, mix in scenarios for ch, w in mix]
     scen = F.array(*[F.struct(F.lit(sid).alias("scenario_id"), F.lit(float(b)).alias("budget"),
@@ -83,11 +84,11 @@ def budget_impact(campaign: DataFrame, scenarios: Sequence[tuple[str, float, Seq
     g = g.join(wsum, ["scenario_id", "year", "month"]).withColumn("w", F.col("weight") / F.col("_wsum"))
     agg = g.groupBy("scenario_id", "year", "month").agg(
         F.first("budget").alias("budget"), F.sum(F.col("w") * F.col("cac")).alias("_blend"),
-        F.sum(F.col("budget") * F.col("w") / F.col("cac")).alias("_per_channel"),
+        F.sum(F.try_divide(F.col("budget") * F.col("w"), F.col("cac"))).alias("_per_channel"),
         F.sum(F.when(F.col("_ch") == "in-app", F.col("w")).otherwise(F.lit(0.0))).alias("_inapp"))
     verified = F.floor("_per_channel") * (F.lit(0.5) + 0.2 * F.col("_inapp"))
     return agg.select("scenario_id", F.col("year").cast("int"), F.col("month").cast("int"),
-                      F.floor(F.col("budget") / F.col("_blend")).cast("long").alias("blended_users"),
+                      F.floor(F.try_divide("budget", "_blend")).cast("long").alias("blended_users"),
                       F.floor("_per_channel").cast("long").alias("channel_users"),
                       verified.alias("verified"), (verified * 0.75).alias("activated"))
 

@@ -9,6 +9,8 @@ be being read is ever overwritten.  One writer per table is assumed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,5 +78,15 @@ def upsert(spark: SparkSession, root: str, new: DataFrame, key: list[str], mode:
     current = read_current(spark, root)
     merged = new if current is None else merge_rows(current, new.select(*current.columns), key, mode, columns)
     nxt = (versions[-1] + 1) if versions else 1
-    merged.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/v={nxt:06d}")
+    # The snapshot gets its name only when it is complete; an interrupted write leaves the name free.
+    staged = f"{root.rstrip('/')}/_writing-{uuid.uuid4().hex}"
+    merged.write.parquet(staged)
+    fs, source = _fs(spark, staged)
+    while True:
+        _, target = _fs(spark, f"{root.rstrip('/')}/v={nxt:06d}")
+        if not fs.exists(target):
+            break
+        nxt += 1
+    if not fs.rename(source, target):
+        raise OSError(f"{target} can't be published")
     return nxt

@@ -61,9 +61,10 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the shared checkpoint folder and return it with its lineage cut."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write `df` as Parquet to the shared work folder and read it back, which cuts its lineage."""
+    path = work_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

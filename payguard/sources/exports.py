@@ -37,6 +37,7 @@ TICKET_ALIASES = {
     "loyalty": ["customer_loyalty_score", "loyalty", "loyalty_score"],
 }
 
+_NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
@@ -53,10 +54,10 @@ def resolve_aliases(df: DataFrame, aliases: dict[str, list[str]]) -> dict[str, s
 
 
 def parse_number(text: Column) -> Column:
-    """Text number with '$', '%' and ',' removed; unparsable and NaN give null."""
+    """Text number with '$', '%' and ',' removed; anything but a finite decimal number gives null."""
     cleaned = F.trim(F.regexp_replace(text, r"[$%,]", ""))
-    value = cleaned.try_cast("double")
-    return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value)
+    value = F.when(cleaned.rlike(_NUMBER_SHAPE), cleaned.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_date(text: Column) -> Column:
@@ -81,8 +82,8 @@ def scan_campaigns(raw: DataFrame) -> DataFrame:
         parse_number(_field(raw, m, "cac")).alias("cac"),
         parse_number(_field(raw, m, "roi")).alias("roi"),
         parse_number(_field(raw, m, "conversion")).alias("conversion"),
-        parse_number(_field(raw, m, "clicks")).cast("long").alias("clicks"),
-        parse_number(_field(raw, m, "impressions")).cast("long").alias("impressions"),
+        parse_number(_field(raw, m, "clicks")).try_cast("long").alias("clicks"),
+        parse_number(_field(raw, m, "impressions")).try_cast("long").alias("impressions"),
     )
 
 

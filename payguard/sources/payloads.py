@@ -23,6 +23,8 @@ PAYLOAD_SCHEMA = T.StructType(
     + [T.StructField("features", T.StructType([T.StructField(f, T.StringType()) for f in FEATURE_FIELDS]))]
 )
 
+#: A date and a time of day; a bare time would otherwise be taken as today's.
+TIME_SHAPE = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:"
 REQUEST_COLUMNS = ["request_id", "received_at", "channel", "batch_id"]
 
 
@@ -36,7 +38,7 @@ def _nonempty(c: Column) -> Column:
 
 
 def _long(c: Column) -> Column:
-    return F.coalesce(c.try_cast("long"), c.try_cast("double").cast("long"))
+    return F.coalesce(c.try_cast("long"), c.try_cast("double").try_cast("long"))
 
 
 def _number(c: Column) -> Column:
@@ -52,7 +54,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     amount_text = F.coalesce(F.col("p.amount"), feats.getField("TransactionAmt"))
     truth_text = F.coalesce(*[F.col(f"p.{f}") for f in TRUTH_FIELDS])
     truth = F.when(truth_text.isNull(), F.lit(None).cast("int")) \
-        .otherwise(F.coalesce(_long(truth_text).cast("int"), F.lit(0)))
+        .otherwise(F.coalesce(_long(truth_text).try_cast("int"), F.lit(0)))
     tier = F.upper(feats.getField("customer_tier"))
     return p.select(
         *REQUEST_COLUMNS,
@@ -62,14 +64,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         F.coalesce(_number(amount_text), F.lit(0.0)).alias("amount"),
         F.coalesce(F.lower(F.col("p.currency")), F.lit("usd")).alias("currency"),
         _long(F.coalesce(F.col("p.transaction_dt"), feats.getField("TransactionDT"))).alias("transaction_dt"),
-        F.col("p.event_time").try_cast("timestamp").alias("event_time"),
+        F.when(F.col("p.event_time").rlike(TIME_SHAPE), F.col("p.event_time").try_cast("timestamp")).alias("event_time"),
         F.coalesce(tier, F.lit("NORMAL")).alias("customer_tier"),
         _long(F.col("p.input_index")).alias("input_index"),
         truth.alias("truth"),
         F.col("p.ip_address").alias("ip_address"),
         F.col("p.device_info").alias("device_info"),
         feats.getField("ProductCD").alias("ProductCD"),
-        _long(feats.getField("card1")).cast("int").alias("card1"),
+        _long(feats.getField("card1")).try_cast("int").alias("card1"),
         _number(feats.getField("addr1")).alias("addr1"),
     )
 

@@ -15,6 +15,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    spark.conf.set("spark.sql.session.timeZone", "UTC")  # hours and days of every job are UTC
     df = spark.read.parquet(table_path(base_dir, name))
     return df.select(*columns) if columns else df
 
