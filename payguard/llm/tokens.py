@@ -1,16 +1,14 @@
-"""Fast byte-level BPE inside tasks, with the ids of a `tokenizers` vocabulary file."""
+"""Byte-level BPE inside tasks, with the ids of a `tokenizers` vocabulary file."""
 
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable
 
 import numpy as np
 
 #: How byte-level BPE cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 300_000
 
 
 def byte_ranks(path: str) -> dict[bytes, int]:
@@ -31,39 +29,9 @@ def byte_ranks(path: str) -> dict[bytes, int]:
 def encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
     """A function from a text to its ids as little-endian unsigned 32-bit numbers.
 
-    White space that stands alone between words always ends a token, so words are looked up one by
-    one; texts with any other white space are encoded in one piece.  Special tokens in a text count
-    as ordinary characters.
+    Special tokens in a text count as ordinary characters.
     """
     import tiktoken
 
-    whole = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    unusual = re.compile(r"\s\s|\A\s|\s\Z|[^\S \n]")
-
-    def encode(text: str) -> bytes:
-        return np.array(whole.encode_ordinary(text), dtype="<u4").tobytes()
-
-    feed = encode("\n")
-
-    class Words(dict):
-        def __init__(self, before: str) -> None:
-            self.before = before
-
-        def __missing__(self, word: str) -> bytes:
-            if "\n" in word:
-                first, *lines = word.split("\n")
-                return feed.join([self[first], *(plain[line] for line in lines)])
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids = encode(self.before + word)
-            return ids
-
-    plain, spaced = Words(""), Words(" ")
-
-    def ids(text: str) -> bytes:
-        if not text or unusual.search(text):
-            return encode(text)
-        first, *rest = text.split(" ")
-        return b"".join([plain[first], *map(spaced.__getitem__, rest)])
-
-    return ids
+    vocabulary = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: np.array(vocabulary.encode_ordinary(text), dtype="<u4").tobytes()
