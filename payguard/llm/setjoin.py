@@ -22,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payguard.functions.graph import components
 from payguard.llm import hashing
-from payguard.llm.graph import components
 from payguard.llm.storage import narrow_side, stored
 
 #: Splits a text into (part number, sorted distinct tokens); a document is one part, a line another.

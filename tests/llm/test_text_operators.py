@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payguard.llm import decontamination, line_dedup, ngram_join, personal_data, url_filter
-from payguard.llm.graph import components
+from payguard.functions.graph import components
 from tests.llm import brute
 
 DOCS = "doc_id long, text string, root string, n int, words string"
