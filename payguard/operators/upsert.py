@@ -54,6 +54,21 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def publish(df: DataFrame, path: str) -> bool:
+    """Write `df` to the new folder `path`; False, with nothing written, if it exists.
+
+    The folder gets its name only when it is complete, so an interrupted write leaves the name free.
+    """
+    fs, target = _fs(df.sparkSession, path)
+    if fs.exists(target):
+        return False
+    staged = f"{path.rstrip('/').rsplit('/', 1)[0]}/_writing-{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    if not fs.rename(_fs(df.sparkSession, staged)[1], target):
+        raise OSError(f"{path} can't be published")
+    return True
+
+
 def published_versions(spark: SparkSession, root: str) -> list[int]:
     """Complete snapshot numbers under `root`, ascending."""
     fs, _ = _fs(spark, root)
@@ -78,15 +93,6 @@ def upsert(spark: SparkSession, root: str, new: DataFrame, key: list[str], mode:
     current = read_current(spark, root)
     merged = new if current is None else merge_rows(current, new.select(*current.columns), key, mode, columns)
     nxt = (versions[-1] + 1) if versions else 1
-    # The snapshot gets its name only when it is complete; an interrupted write leaves the name free.
-    staged = f"{root.rstrip('/')}/_writing-{uuid.uuid4().hex}"
-    merged.write.parquet(staged)
-    fs, source = _fs(spark, staged)
-    while True:
-        _, target = _fs(spark, f"{root.rstrip('/')}/v={nxt:06d}")
-        if not fs.exists(target):
-            break
+    while not publish(merged, f"{root.rstrip('/')}/v={nxt:06d}"):
         nxt += 1
-    if not fs.rename(source, target):
-        raise OSError(f"{target} can't be published")
     return nxt

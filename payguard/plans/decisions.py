@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payguard.operators import blocklist, decisions, evaluation, review, signals
-from payguard.session import checkpoint_root, work_folder
+from payguard.operators.upsert import upsert
+from payguard.session import checkpoint_root, materialize, work_folder
 from payguard.sources import payloads
 from payguard.sources.tables import read_table
+from payguard.streaming import ingest
 
 DECISION_LOG_COLUMNS = ["request_id", "received_at", "external_transaction_id", "external_user_id",
-                        "card_fingerprint", "amount", "fraud_score", "fraud_threshold", "decision",
-                        "is_fraud_prediction", "alert_severity", "reasons"]
+                        "card_fingerprint", "amount", "currency", "event_time", "fraud_score", "is_fraud_prediction",
+                        "decision", "reasons", "policy_change_id", *decisions.POLICY_FIELDS, "alert_severity"]
 
 
 def requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,10 +81,28 @@ def blocklist_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return d.select("request_id", "fraud_score", "decision", "blocked_by_list", "alert", "alert_severity")
 
 
-def decision_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ingest decision log: replayed decisions with the policy threshold in force."""
-    d, _ = replayed_decisions(spark, base_dir)
-    return d.select(*DECISION_LOG_COLUMNS, "alert", "event_time")
+def blocklist_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit trail of the self-growing blocklist: each entry an event wrote, and the request behind it."""
+    return blocklist.blocklist_changes(replayed_decisions(spark, base_dir)[0])
+
+
+def linked_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rings of users and cards that shared payments connect, with how many of them are listed."""
+    checkpoint_root(spark)
+    return blocklist.linked_accounts(_ingest(spark, base_dir), decisions.active_seed_entries(_seed(spark, base_dir)))
+
+
+def decision_log(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Append decisions on new requests to the log in `log_dir` (default a new folder) and return the log.
+
+    Every row keeps the policy it was decided under.  Alerts and the blocklist are stored beside it.
+    """
+    checkpoint_root(spark)
+    log_dir = log_dir or work_folder(spark, "decision-log")
+    ingest.append_decisions(requests(spark, base_dir), _changes(spark, base_dir), _seed(spark, base_dir), log_dir)
+    return ingest.decision_log(spark, log_dir).select(
+        *DECISION_LOG_COLUMNS, F.when(F.col("alert"), "open").alias("alert_status"),
+        F.when(F.col("alert"), F.array_join("reasons", "; ")).alias("alert_message"))
 
 
 def zone_decision(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,6 +180,17 @@ def review_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
                      "corrected_label", "is_false_positive", "is_false_negative")
 
 
+def decision_override(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Analyst overrides of automatic decisions; audit rows and the feedback pool go to `out_dir`."""
+    checkpoint_root(spark)
+    out = (out_dir or work_folder(spark, "overrides")).rstrip("/")
+    rows = materialize(review.decision_overrides(decisions.zone_decisions(_ingest(spark, base_dir)), _verdicts(spark, base_dir)))
+    upsert(spark, f"{out}/audit", review.override_audit(rows), ["verdict_id"])
+    rows = rows.drop("review_reason")
+    upsert(spark, f"{out}/feedback_pool", rows.where("in_feedback"), ["verdict_id"])
+    return rows
+
+
 def review_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashed audit rows for every recognised verdict on a queued transaction."""
     return review.review_audit(_queue(spark, base_dir), _verdicts(spark, base_dir))
@@ -177,9 +208,9 @@ def error_drift(spark: SparkSession, base_dir: str, as_of=None, window_days: int
     return review.error_drift(fb, as_of, window_days)
 
 
-def decision_counters(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+def decision_counters(spark: SparkSession, base_dir: str, as_of=None, log_dir: str | None = None) -> DataFrame:
     """Totals, blocks, reviews, last-24-hour volume and open alerts up to `as_of` (default the latest)."""
-    log = decision_log(spark, base_dir)
+    log = decision_log(spark, base_dir, log_dir)
     if as_of is None:
         as_of = log.agg(F.max("received_at")).first()[0]
     log = log.withColumn("_as_of", F.lit(as_of).cast("timestamp"))
@@ -188,16 +219,16 @@ def decision_counters(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
     n = lambda c: F.count(F.when(c, F.lit(1))).cast("long")
     return log.agg(F.count(F.lit(1)).cast("long").alias("total"), n(F.col("decision") == "block").alias("blocked"),
                    n(F.col("decision") == "review").alias("review"), n(F.col("received_at") > day_ago).alias("last_24h"),
-                   n(F.col("alert")).alias("open_alerts"))
+                   n(F.col("alert_status") == "open").alias("open_alerts"))
 
 
-def latest_activity(spark: SparkSession, base_dir: str, limit: int = 25) -> DataFrame:
+def latest_activity(spark: SparkSession, base_dir: str, limit: int = 25, log_dir: str | None = None) -> DataFrame:
     """Newest decisions and newest alerts (top-k, limit clamped to 1..200)."""
     k = max(1, min(200, int(limit)))
-    log = decision_log(spark, base_dir)
+    log = decision_log(spark, base_dir, log_dir)
     cols = ["request_id", "received_at", "decision", "alert_severity"]
     newest = log.orderBy(F.desc("received_at"), F.desc("request_id")).limit(k).select(*cols)
-    alerts = log.where("alert").orderBy(F.desc("received_at"), F.desc("request_id")).limit(k).select(*cols)
+    alerts = log.where("alert_severity is not null").orderBy(F.desc("received_at"), F.desc("request_id")).limit(k).select(*cols)
     w = Window.orderBy(F.desc("received_at"), F.desc("request_id"))
     # both inputs hold at most `k` rows here
     a = newest.select(F.lit("decision").alias("kind"), F.row_number().over(w).cast("int").alias("rank"), *cols)
@@ -206,9 +237,9 @@ def latest_activity(spark: SparkSession, base_dir: str, limit: int = 25) -> Data
 
 
 def decision_search(spark: SparkSession, base_dir: str, decisions_set=("allow", "review", "block"),
-                    severities=None, q: str | None = None) -> DataFrame:
+                    severities=None, q: str | None = None, log_dir: str | None = None) -> DataFrame:
     """Decision log filtered by decision, severity and id or reason text, newest first."""
-    log = decision_log(spark, base_dir).where(F.col("decision").isin(list(decisions_set)))
+    log = decision_log(spark, base_dir, log_dir).where(F.col("decision").isin(list(decisions_set)))
     if severities:
         log = log.where(F.col("alert_severity").isin(list(severities)))
     if q:

@@ -72,9 +72,14 @@ def run_expiry_stream(spark: SparkSession, requests_path: str, verdicts_path: st
 
 
 def final_outcomes(spark: SparkSession, out_dir: str, requests: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Outcomes from the stream's output, with still-open items closed in batch at the end of input."""
-    emitted = spark.read.parquet(f"{out_dir}/joined")
-    done = emitted.select("request_id").distinct()
-    pending = review_requests(requests).join(done, "request_id", "left_anti")
-    closed = join_verdicts(pending, verdicts)
-    return outcomes(emitted.unionByName(closed))
+    """Outcomes from the stream's output, with the rest of the queue closed in batch at the end of input.
+
+    The stream knows neither verdicts given before their request arrived nor those that came in behind
+    the watermark, so requests without a verdict and early verdicts are joined again from storage.
+    """
+    emitted = spark.read.parquet(f"{out_dir}/joined").where("verdict_id is not null")
+    queue = review_requests(requests)
+    open_ = join_verdicts(queue.join(emitted.select("request_id").distinct(), "request_id", "left_anti"), verdicts)
+    given = review.recognised_verdicts(verdicts).select("external_transaction_id", "verdict_id", "verdict", "decided_at")
+    early = queue.join(given, "external_transaction_id").where("decided_at < received_at")
+    return outcomes(emitted.unionByName(open_).unionByName(early.select(*emitted.columns)))
