@@ -82,3 +82,14 @@ def test_anomaly_score_share_flagged(spark, sf0001):
     assert abs(flagged - 0.035 * n) <= max(3, 0.01 * n)
     r = out.agg(F.min("anomaly_score"), F.max("anomaly_score")).first()
     assert r[0] == 0.0 and r[1] == 1.0
+
+
+def test_wide_encoding_fills_numbers_and_codes_text(spark):
+    rows = [(1, 0, 1.0, "b", "train"), (2, 0, None, None, "train"), (3, 1, 3.0, "a", "train"), (4, 0, float("nan"), "b", "train"),
+            (5, 1, 9.0, "new", "val")]
+    df = spark.createDataFrame(rows, "TransactionID long, isFraud int, x double, t string, split string")
+    enc = models.fit_encoding(df, ["x"], ["t"])
+    wide = {r.TransactionID: (r.x, r.t) for r in models.apply_ordinal(df, enc).collect()}
+    assert wide == {1: (1.0, 1.0), 2: (2.0, 1.0), 3: (3.0, 0.0), 4: (2.0, 1.0), 5: (9.0, -1.0)}
+    long = {(r.TransactionID, r.feature): r.value for r in models.encode_long(df, enc).collect()}
+    assert long == {(i, c): v for i, pair in wide.items() for c, v in zip("xt", pair)}
