@@ -228,8 +228,8 @@ def feedback_retrain(spark: SparkSession, base_dir: str, as_of=None, min_feedbac
         .where(F.col("status").isin(review.VERDICTS))
     if as_of is None:
         as_of = fb.agg(F.max("decided_at")).first()[0]
-    window = fb.where((F.col("decided_at") > F.lit(as_of) - F.expr("INTERVAL 7 DAYS"))
-                      & (F.col("decided_at") <= F.lit(as_of)))
+    end = F.lit(as_of).cast("timestamp")
+    window = fb.where((F.col("decided_at") > end - F.expr("INTERVAL 7 DAYS")) & (F.col("decided_at") <= end))
     n_feedback = window.count()
     merged = n_feedback >= min_feedback
     master = _model_features(split_master(spark, base_dir))
@@ -243,8 +243,9 @@ def feedback_retrain(spark: SparkSession, base_dir: str, as_of=None, min_feedbac
         extra = window.select("request_id", F.col("corrected_label").alias("isFraud")).join(aligned, "request_id") \
             .withColumn("TransactionID", -F.col("request_id")).withColumn("split", F.lit("train")) \
             .withColumn("position", F.lit(None).cast("long")).drop("request_id")
-        extra = extra.fillna(0, subset=[c for c in numeric if c in extra.columns])
-        base_rows = master.unionByName(extra.select(*master.columns))
+        # Columns that a request can't fill are untyped nulls until they are cast; numbers among them become 0.
+        extra = extra.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in master.schema]).fillna(0, subset=numeric)
+        base_rows = master.unionByName(extra)
     champ_data = models.apply_ordinal(master, enc).transform(materialize)
     chall_data = models.apply_ordinal(base_rows, enc).transform(materialize) if merged else champ_data
     champ = models.fit_candidates(champ_data, enc.columns, params, names=[model_name])
