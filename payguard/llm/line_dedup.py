@@ -15,20 +15,26 @@ SIMILARITY_PERCENT = 80
 
 
 def line_sets(text: str | None) -> list[tuple[int, np.ndarray]]:
-    """Number and distinct five-word shingles of every line that holds at least five words."""
+    """Number and distinct five-word shingles of every line with words; fewer than five make one shingle."""
     words, lines = hashing.words(text)
-    size = hashing.SHINGLE_WORDS
-    if len(words) < size:
+    if not len(words):
         return []
-    inside = lines[size - 1:] == lines[:len(lines) - size + 1]
-    tokens, lines = hashing.runs(words)[inside], lines[:len(inside)][inside]
+    starts = np.flatnonzero(np.r_[True, lines[1:] != lines[:-1]])
+    held = np.diff(np.r_[starts, len(lines)])
+    sizes = np.repeat(np.minimum(held, hashing.SHINGLE_WORDS), held)
+    found = []
+    for size in range(1, hashing.SHINGLE_WORDS + 1):
+        some, at = words[sizes == size], lines[sizes == size]
+        if len(some):
+            inside = at[size - 1:] == at[:len(at) - size + 1]
+            found.append((hashing.runs(some, size)[inside], at[:len(inside)][inside]))
+    tokens, lines = (np.concatenate(x) for x in zip(*found))
     order = np.lexsort((tokens, lines))
     tokens, lines = tokens[order], lines[order]
-    new = np.r_[True, (tokens[1:] != tokens[:-1]) | (lines[1:] != lines[:-1])][:len(tokens)]
+    new = np.r_[True, (tokens[1:] != tokens[:-1]) | (lines[1:] != lines[:-1])]
     tokens, lines = tokens[new], lines[new]
-    cuts = np.flatnonzero(lines[1:] != lines[:-1]) + 1
-    starts = [0, *cuts.tolist()] if len(tokens) else []
-    return [(int(lines[a]), tokens[a:b]) for a, b in zip(starts, [*cuts.tolist(), len(tokens)])]
+    cuts = (np.flatnonzero(lines[1:] != lines[:-1]) + 1).tolist()
+    return [(int(lines[a]), tokens[a:b]) for a, b in zip([0, *cuts], [*cuts, len(tokens)])]
 
 
 def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, id_col: str = "doc_id",
@@ -37,7 +43,8 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, id_col: s
 
     Lines link when their sets of distinct five-word shingles reach a Jaccard similarity of
     percent / 100.  Of the lines that links connect, the first stays, by document id and line number;
-    null ids come last.  Lines of fewer than five words are common phrases and always stay.
+    null ids come last.  A line of fewer than five words is one shingle of all its words, so it links
+    with its exact copies only; lines without words always stay.
     """
     units = linked_parts(docs, line_sets, percent, id_col, text_col).filter("root is not null")
     place = F.struct(F.col("doc_id").isNull().alias("last"), F.coalesce("doc_id", F.lit(0)).alias("id"), "part")

@@ -75,11 +75,19 @@ def test_later_copies_of_lines_go(spark):
     line, other = "the first of these lines is here twice", "another line that nobody else has got"
     docs = frame(spark, [f"{line}\n{other}\nshort one", f"short one\n{line.upper()}\nits own line of six words", None, "", line])
     got = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert [got[i].text for i in range(5)] == [f"{line}\n{other}\nshort one", "short one\nits own line of six words", None, "", ""]
-    assert [got[i].n_removed for i in range(5)] == [0, 1, 0, 0, 1]
+    assert [got[i].text for i in range(5)] == [f"{line}\n{other}\nshort one", "its own line of six words", None, "", ""]
+    assert [got[i].n_removed for i in range(5)] == [0, 2, 0, 0, 1]
     assert line_dedup.without_repeated_lines(frame(spark, [])).count() == 0
 
 
+def test_later_copies_of_short_lines_go(spark):
+    docs = frame(spark, ["All rights reserved.\n\nMenu\none two three four", "all  rights reserved.\n\nMenu \none two three",
+                         "Menu\nMenu", "one two three four five\none two three four"])
+    got = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert [got[i].text for i in range(4)] == ["All rights reserved.\n\nMenu\none two three four", "\none two three", "", "one two three four five"]
+    assert [got[i].n_removed for i in range(4)] == [0, 2, 2, 1]
+
+
 def test_benchmark_windows_equal_a_scan(spark, texts):
     rng = random.Random(5)
     items = [(i, sentence(rng, n)) for i, n in enumerate((30, 12, 10, 3, 1))] + [(8, ""), (9, None), (10, "Zwölf, Äpfel!")]
