@@ -13,6 +13,14 @@ from payguard.sources.tables import read_table
 CONTEXT_CHARS = 40
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 
+#: Length of a bank account number (IBAN) by country code.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO DZ GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
 
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
@@ -32,7 +40,14 @@ def _mod97(match: Column) -> Column:
     moved = F.split(F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4)), "")
     rest = F.aggregate(moved, F.lit(0), lambda acc, c: F.when(
         c.between("0", "9"), acc * 10 + F.ascii(c) - 48).otherwise(acc * 100 + F.ascii(c) - 55) % 97)
-    return F.length(plain).between(15, 34) & (rest == 1)
+    return rest == 1
+
+
+def _iban_pattern() -> str:
+    """Numbers of exactly their country's length, in one piece or in groups of four, so that no word after them joins in."""
+    forms = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{size // 4 - 1}}}" + (f" ?[A-Z0-9]{{{size % 4}}}" if size % 4 else "")
+             for size, codes in IBAN_LENGTHS.items()]
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
 
 
 class Kind(NamedTuple):
@@ -55,8 +70,7 @@ KINDS = [
     # Whole runs of digits with single separators; shorter and longer runs can't be card numbers.
     Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])", _luhn, 0.7, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15), 0.6, "phone|tel|call|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])", _mod97, 0.9,
-         "iban|bank|account"),
+    Kind("iban", _iban_pattern(), _mod97, 0.9, "iban|bank|account"),
 ]
 
 

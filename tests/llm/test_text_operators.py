@@ -112,6 +112,17 @@ def test_personal_data_equals_plain_patterns(spark):
     assert all(0 <= s.score <= 1 for found in got.values() for s in found)
 
 
+def test_bank_numbers_end_before_the_next_word(spark):
+    # The numbers are published examples or made up for the test.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "PL61 1090 1014 0000 0712 1981 2874",
+               "NO93 8601 1117 947", "DE89370400440532013000", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    texts = [f"{n} {after}" for n in numbers for after in ("BIC X", "EUR 50", "2024", "A", "", numbers[0])]
+    got = {r.doc_id: r.found for r in personal_data.personal_data(frame(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        found = [text[s.start:s.end] for s in got[i] if s.kind == "iban"]
+        assert found == [numbers[i // 6]] + [numbers[0]] * (i % 6 == 5)
+
+
 def test_url_rules_equal_a_scan(spark):
     urls = [None, "", "no scheme.net/", "http://A.Net/x", "https://example.net/en/1?q=/de/", "https://a.example.net/en", "x://my.example.com/de/#t",
             "x://notexample.com/de/", "http://b.org/fr/", "http://org", "http://m.casino-win.example.com/a", "http://casinos.example.com/", "a://b://c.net/"]
