@@ -86,3 +86,22 @@ def test_files_inherit_the_nearest_licence(spark):
         spark.createDataFrame(rows, "file_id long, path string, text string"),
         spark.createDataFrame(licences.TEMPLATES, "licence string, text string")).collect()}
     assert got == {1: ("MIT", None), 2: ("Apache-2.0", "a/"), 3: ("Apache-2.0", None), 4: ("MIT", ""), 5: ("GPL-3.0", None), 6: (None, None), 7: ("MIT", "")}
+
+
+def test_headers_and_full_texts_name_the_licence(spark):
+    full = {name: text for name, text in licences.TEMPLATES if len(text) > 600}
+    gpl = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version."""
+    code = "import os\n\ndef first(values):\n    return values[0]\n"
+    cases = [("MIT", "// SPDX-License-Identifier: MIT\n" + code), ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0\n" + code),
+             ("GPL-3.0", "/* SPDX-License-Identifier: GPL-3.0-or-later */ " + code), ("GPL-2.0", f"/*\n{gpl}\n */\n{code}"),
+             ("GPL-3.0", gpl.replace("version 2", "version 3")), ("LGPL-2.1", "SPDX-License-Identifier: LGPL-2.1-only"),
+             ("MIT", "The parser reads tables of any size. Released under the MIT License by its authors, who thank all readers for reports."),
+             (None, "SPDX-License-Identifier: Zlib"), (None, "Copyright 2020 by the authors, who kept a licence to thrill"),
+             *((name, text) for name, text in full.items()), *((name, f"{code} {' '.join(text.split())} {code}") for name, text in full.items())]
+    got = {r.file_id: r.licence for r in licences.file_licences(
+        spark.createDataFrame([(i, f"{i}/f", text) for i, (_, text) in enumerate(cases)], "file_id long, path string, text string"),
+        spark.createDataFrame(licences.TEMPLATES, "licence string, text string")).collect()}
+    assert [got[i] for i in range(len(cases))] == [name for name, _ in cases]
