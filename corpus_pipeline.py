@@ -20,15 +20,21 @@ from payguard.llm.toxicity import toxicity
 from payguard.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Stored `docs` with a unique `_row`, since ids may be null or repeat."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """`docs` less the rows whose id is in `rejected`, null ids included."""
-    ids = stored(rejected.select(F.col("doc_id").alias("_id")).distinct(), "rejected")
-    return docs.join(narrow_side(ids), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """Keyed `docs` less the rows whose `_row` is in `rejected`, without the key."""
+    rows = stored(rejected.select("_row"), "rejected")
+    return docs.join(narrow_side(rows), "_row", "left_anti").drop("_row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from `labels`, doesn't reject."""
-    return _without(docs, toxicity(docs, read_table(spark, sf_dir, "labels")).filter("predicted = 1"))
+    docs = _keyed(docs)
+    return _without(docs, toxicity(docs, read_table(spark, sf_dir, "labels"), "_row").filter("predicted = 1"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,19 +48,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id from every group of near-duplicates; whole rows that repeat count once."""
-    groups = stored(near_duplicates(docs), "near-duplicates")
-    kept = _without(docs, groups.filter("component_id != doc_id"))
-    repeated = stored(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
-    if repeated.isEmpty():
-        return kept
-    several = kept.join(narrow_side(repeated.withColumnRenamed("doc_id", "_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return _without(kept, repeated).unionByName(several.distinct())
+    """The document of smallest id from every group of near-duplicates; null ids come last."""
+    docs = _keyed(docs)
+    groups = stored(near_duplicates(docs, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id"), "near-duplicates")
+    several = stored(groups.groupBy("component_id").count().filter("count > 1").select("component_id"), "groups")
+    members = groups.join(narrow_side(several), "component_id").select("_row", "component_id")
+    members = stored(docs.select("_row", "doc_id").join(narrow_side(stored(members, "members")), "_row"), "named")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    first = stored(members.groupBy("component_id").agg(F.min(place)["_row"].alias("_row")).select("_row"), "first")
+    return _without(docs, members.join(narrow_side(first), "_row", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a `benchmark` item."""
-    return _without(docs, contamination(docs, read_table(spark, sf_dir, "benchmark")).filter("n_hit > 0"))
+    docs = _keyed(docs)
+    found = contamination(docs, read_table(spark, sf_dir, "benchmark"), id_col="_row").filter("n_hit > 0")
+    return _without(docs, found.select(F.col("doc_id").alias("_row")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

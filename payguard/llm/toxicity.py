@@ -100,25 +100,27 @@ def with_features(docs: DataFrame, lexicon: dict[str, float], keep: str) -> Data
             .select(*names, array_to_vector("values").alias("features")))
 
 
-def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, key: str | None = None) -> DataFrame:
     """Toxicity of every whole text: doc_id, held_out, score (0 to 1), predicted (1 from score 0.5 on).
 
     Learns from at most about 20,000 rows of `labels` (doc_id, toxic) outside the held-out fold: the
     lexicon from three folds, the trees from two, the calibration from the last.  Null and empty texts
     are scored like any other.  Without examples of both classes every score is the share of class 1.
+    `key` names a further column of whole numbers to return, for rows that their ids don't tell apart.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    keys = [key] if key else []
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *keys)
     sample = labelled_sample(docs, labels, "toxic")
     lexicon = learn_lexicon(sample.filter("fold < 4"))
     known = with_features(sample, lexicon, "target double, fold long").cache()
     train, rest = known.filter("fold in (3, 4)"), known.filter("fold = 4")
     share = known.agg(F.avg("target")).first()[0] or 0.0
     both = all(df.select("target").distinct().count() == 2 for df in (train, rest))
-    columns = ["doc_id", (fold(F.col("doc_id")) == 0).alias("held_out")]
+    columns = [*keys, "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out")]
     if both:
         model = GBTClassifier(labelCol="target", maxIter=10, maxDepth=3, seed=1).fit(train)
         curve = calibration(probability(model, rest, "raw"), "raw")
-        scored = curve.transform(probability(model, with_features(docs, lexicon, "doc_id long"), "raw"))
+        scored = curve.transform(probability(model, with_features(docs, lexicon, ", ".join(f"{c} long" for c in ["doc_id", *keys])), "raw"))
         # Equal calibrated scores keep the order of the trees' own.
         score = F.least(F.lit(1.0), F.greatest(F.lit(0.0), 0.98 * F.col("raw_calibrated") + 0.02 * F.col("raw")))
     else:
