@@ -11,3 +11,10 @@ from pyspark.sql import functions as F
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def fixed_point(vector: Column, scale: int) -> Column:
+    """Every component times `scale`, rounded down to a long; null unless all components are finite numbers."""
+    vector = vector.cast("array<double>")
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(finite, F.transform(vector, lambda x: F.floor(x * F.lit(scale))))
