@@ -28,7 +28,7 @@ LEAST_USES = 3
 #: A form is used at least this many times as often as its variant.
 LEAD = 2
 #: Words a task counts before it sends them on.
-HELD_WORDS = 500_000
+HELD_WORDS = 100_000
 #: Lower-cases A-Z in Latin-1 bytes, keeps a-z and U+00C0 to U+00FF, and blanks all else.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
 #: Child number = (parent number * STEP + letter) modulo a Mersenne prime.
