@@ -30,12 +30,16 @@ LARGEST = 1 << 26
 
 
 class Block:
-    """Some vectors of a shard, and their postings."""
+    """Some vectors of a shard, and their postings; one that holds most of them is kept as a whole column."""
 
     def __init__(self, ids: np.ndarray, values: np.ndarray) -> None:
         self.ids, self.values = ids, values
         self.high, self.low = values.max(axis=0), values.min(axis=0)
-        self.postings = [(rows, column[rows]) for column in values.T for rows in [np.flatnonzero(column)]]
+        self.postings = []
+        for column in np.ascontiguousarray(values.T):
+            rows = np.flatnonzero(column)
+            rows = rows if 2 * len(rows) < len(column) else slice(None)
+            self.postings.append((rows, column[rows]))
 
     def scores(self, query_id: int, query: np.ndarray, least: int | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of all vectors but the query's that reach `least`; of all, without one."""
@@ -119,7 +123,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, count: int = MATCHES, id
     every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     dealt = (vectors.select(shard.alias("shard"), F.lit(0).alias("asks"), "id", "vector")
              .unionByName(queries.select(every.alias("shard"), F.lit(1).alias("asks"), "id", "vector"))
-             .repartition(shards, "shard").sortWithinPartitions("shard", "asks", "id"))
+             .repartitionByRange(shards, "shard").sortWithinPartitions("shard", "asks", "id"))
     found = dealt.mapInPandas(answer, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
