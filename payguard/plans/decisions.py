@@ -81,6 +81,13 @@ def blocklist_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return d.select("request_id", "fraud_score", "decision", "blocked_by_list", "alert", "alert_severity")
 
 
+def policy_backtest(spark: SparkSession, base_dir: str, percents: tuple[int, ...] = (10, 20, 30, 40, 50, 60, 70, 80, 90)) -> DataFrame:
+    """Blocks, reviews and cost of errors of all ingest events under candidate fraud thresholds."""
+    checkpoint_root(spark)
+    return blocklist.policy_backtest(_ingest(spark, base_dir), _changes(spark, base_dir), _seed(spark, base_dir),
+                                     review.true_labels(_verdicts(spark, base_dir)), list(percents))
+
+
 def blocklist_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit trail of the self-growing blocklist: each entry an event wrote, and the request behind it."""
     return blocklist.blocklist_changes(replayed_decisions(spark, base_dir)[0])

@@ -29,8 +29,13 @@ REQUEST_COLUMNS = ["request_id", "received_at", "channel", "batch_id"]
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text is a well-formed JSON object."""
-    return F.json_object_keys(body).isNotNull() & F.trim(body).startswith("{")
+    """True when the text is a well-formed JSON object, whatever JSON white space is around it."""
+    return F.json_object_keys(body).isNotNull() & _bare(body).startswith("{")
+
+
+def _bare(body: Column) -> Column:
+    """The text without spaces, tabs and line ends around it."""
+    return F.btrim(body, F.lit(" \t\n\r"))
 
 
 def _nonempty(c: Column) -> Column:
@@ -90,8 +95,8 @@ def payload_rejects(requests: DataFrame) -> DataFrame:
     """Requests whose body is not a JSON object, kept whole for inspection."""
     bad = requests.where(~F.coalesce(is_json_object(F.col("body")), F.lit(False)))
     return bad.select("request_id", "received_at", "channel", "batch_id", "api_key_id", "body",
-                      F.when(F.col("body").isNull() | (F.trim("body") == ""), "empty")
-                       .when(F.trim("body") == "null", "null")
+                      F.when(F.col("body").isNull() | (_bare(F.col("body")) == ""), "empty")
+                       .when(_bare(F.col("body")) == "null", "null")
                        .otherwise("not_an_object").alias("reject_reason"))
 
 

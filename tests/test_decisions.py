@@ -199,3 +199,37 @@ def test_replay_with_user_bans_equals_sequential_loop(spark):
     want = _sequential_replay(with_policy, [], [])
     d, _ = blocklist.replay_blocklist(ev, changes, _seed(spark))
     assert {r.request_id: r.decision for r in d.collect()} == want
+
+
+def test_backtest_equals_one_replay_per_threshold(spark):
+    import random
+    rnd = random.Random(11)
+    rows = [(rnd.choice([None, "", *(f"u{i}" for i in range(25))]), f"c{rnd.randrange(40)}", rnd.choice([10.0, 900.0, 1600.0, 2600.0, 4000.0, 5000.0]))
+            for _ in range(400)]
+    ev = _events(spark, rows).withColumn("external_transaction_id", F.concat(F.lit("t"), F.col("request_id") % 300))
+    changes = spark.createDataFrame(
+        [(1, T0 - dt.timedelta(days=1), "p", 0.5, True, True, True, True, False, True, "ops"),
+         (2, T0 + dt.timedelta(minutes=150), "p", None, False, None, None, None, None, None, "ops"),
+         (3, T0 + dt.timedelta(minutes=250), "p", None, True, False, None, None, None, None, "ops")], CHANGE_SCHEMA)
+    seed = _seed(spark, [(1, "card_fingerprint", "c39", None, True, T0, T0)])
+    truth = {f"t{i}": rnd.randrange(2) for i in range(0, 300, 2)}
+    got = {r.threshold_pct: r for r in blocklist.policy_backtest(
+        ev, changes, seed, spark.createDataFrame(list(truth.items()), "external_transaction_id string, truth int"), [10, 30, 50, 90]).collect()}
+    for percent in (10, 30, 50, 90):
+        with_policy = decisions.attach_policy(ev, changes).withColumn("fraud_threshold", F.lit(percent / 100)).collect()
+        want = _sequential_replay(with_policy, [], ["c39"])
+        label = {r.request_id: truth.get(r.external_transaction_id) for r in with_policy}
+        r = got[percent]
+        assert (r.events, r.blocked, r.review) == (400, list(want.values()).count("block"), list(want.values()).count("review"))
+        assert r.blocked_legit == sum(d == "block" and label[i] == 0 for i, d in want.items())
+        assert r.allowed_fraud == sum(d == "allow" and label[i] == 1 for i, d in want.items())
+        assert r.error_cost == r.allowed_fraud * 3_055_250 + r.blocked_legit * 200_000 and r.blocked_by_list <= r.blocked
+
+
+def test_json_white_space_around_a_body_is_accepted(spark):
+    # made-up request bodies for the test
+    bodies = ["\n{\"amount\": 5}", "\t {} \r\n", " \n[1]", "\n", "\t null"]
+    req = spark.createDataFrame([(i, T0, "ingest", None, "k", b) for i, b in enumerate(bodies)],
+                                "request_id long, received_at timestamp, channel string, batch_id long, api_key_id string, body string")
+    assert {r.request_id: r.amount for r in payloads.payload_events(req).collect()} == {0: 5.0, 1: 0.0}
+    assert {r.request_id: r.reject_reason for r in payloads.payload_rejects(req).collect()} == {2: "not_an_object", 3: "empty", 4: "null"}
