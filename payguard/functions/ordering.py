@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payguard.session import materialize
@@ -119,3 +119,29 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: dic
     keep = [c for c in g if c != "_all"]
     return agg.select(*keep, *[(F.col(f"_{n}_lo") + F.col(f"_{n}_frac") * (F.col(f"_{n}_hi") - F.col(f"_{n}_lo"))).alias(n)
                                for n in probs])
+
+
+def column_medians(df: DataFrame, accuracy: int = 10_000) -> dict[str, float | None]:
+    """Exact median of every column of `df`, all numeric; None for a column without values.
+
+    Approximate quantiles bracket the middle first.  A second pass counts what lies below each bracket
+    and sorts the few distinct values inside, so rows are read twice and never shuffled.
+    """
+    columns, margin = df.columns, 5 / accuracy
+    first = df.agg(*[F.percentile_approx(c, [0.5 - margin, 0.5 + margin], accuracy).alias(c) for c in columns],
+                   *[F.count(c).alias(f"n_{c}") for c in columns]).first()
+    known = [c for c in columns if first[f"n_{c}"]]
+    if not known:
+        return dict.fromkeys(columns)
+    below = df.agg(*[F.count(F.when(F.col(c) < first[c][0], 1)).alias(c) for c in known]).first()
+    inside = F.array_compact(F.array(*[F.when(F.col(c).between(*first[c]), F.struct(
+        F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))) for c in known]))
+    counts = df.select(F.explode(inside).alias("v")).groupBy("v.column", "v.value").agg(F.count(F.lit(1)).alias("n"))
+    facts = F.create_map(*[x for c in known for x in (F.lit(c), F.struct(F.lit(below[c]).alias("below"), F.lit(first[f"n_{c}"]).alias("all")))])
+    upto = F.sum("n").over(Window.partitionBy("column").orderBy("value")) + facts[F.col("column")]["below"]
+    rows = counts.withColumn("upto", upto).withColumn("all", facts[F.col("column")]["all"])
+
+    def at(place: Column) -> Column:
+        return F.min(F.when(F.col("upto") > place, F.col("value")))
+    middle = rows.groupBy("column").agg(((at(F.floor((F.col("all") - 1) / 2)) + at(F.floor(F.col("all") / 2))) / 2).alias("median"))
+    return dict.fromkeys(columns) | {r.column: r.median for r in middle.collect()}

@@ -59,24 +59,29 @@ def publish(df: DataFrame, path: str) -> bool:
 
     The folder gets its name only when it is complete, so an interrupted write leaves the name free.
     """
-    fs, target = _fs(df.sparkSession, path)
+    return publish_tables({"": df}, path)
+
+
+def publish_tables(tables: dict[str, DataFrame], path: str) -> bool:
+    """Like `publish`, for several tables in subfolders of `path` that appear together."""
+    spark = next(iter(tables.values())).sparkSession
+    fs, target = _fs(spark, path)
     if fs.exists(target):
         return False
     staged = f"{path.rstrip('/').rsplit('/', 1)[0]}/_writing-{uuid.uuid4().hex}"
-    df.write.parquet(staged)
-    if not fs.rename(_fs(df.sparkSession, staged)[1], target):
+    for name, df in tables.items():
+        df.write.parquet(f"{staged}/{name}".rstrip("/"))
+    if not fs.rename(_fs(spark, staged)[1], target):
         raise OSError(f"{path} can't be published")
     return True
 
 
-def published_versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete snapshot numbers under `root`, ascending."""
+def published_versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[int]:
+    """Complete snapshot numbers under `root`, ascending; `marker` is a file that each of them holds."""
     fs, _ = _fs(spark, root)
     jvm = spark.sparkContext._jvm
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/v=*/_SUCCESS"))
-    if not found:
-        return []
-    return sorted(int(s.getPath().getParent().getName().split("=", 1)[1]) for s in found)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/v=*/{marker}"))
+    return sorted(int(str(s.getPath()).rsplit("/v=", 1)[1].split("/")[0]) for s in found or [])
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:

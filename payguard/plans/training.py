@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payguard.functions.ordering import exact_quantiles
+from payguard.operators import blocklist, models, review, saved_models
 from payguard.operators import features as feat
-from payguard.operators import models
-from payguard.session import checkpoint_root, materialize
+from payguard.operators.decisions import zone_decisions
+from payguard.plans import decisions
+from payguard.session import checkpoint_root, materialize, work_folder
+from payguard.sources import payloads
 from payguard.sources.tables import read_table
 
 SAMPLE_COLUMNS = ["TransactionID", "isFraud", "TransactionDT", "TransactionAmt"]
@@ -126,7 +133,7 @@ def model_comparison(spark: SparkSession, base_dir: str,
                      params: models.CandidateParams = models.CandidateParams()) -> DataFrame:
     """Validation utility, overfit gaps and champion of the candidate models."""
     fitted, encoded, _ = fitted_candidates(spark, base_dir, params)
-    return models.model_comparison(models.evaluate_predictions(models.predict(fitted, encoded)))
+    return models.model_comparison(models.evaluate_predictions(materialize(models.predict(fitted, encoded))))
 
 
 def feature_importance(spark: SparkSession, base_dir: str,
@@ -147,123 +154,169 @@ def anomaly_score(spark: SparkSession, base_dir: str, n_trees: int = 100, contam
     span = (rng.hi - rng.lo) if rng.hi is not None else 0.0
     scaled = raw.select("TransactionID", (F.lit(0.0) if not span else (F.col("raw_score") - rng.lo) / span)
                         .alias("anomaly_score"))
-    from payguard.functions.ordering import exact_quantiles
     cut = exact_quantiles(scaled, [], "anomaly_score", {"q": 1 - contamination}).first()
     return scaled.withColumn("is_anomaly", F.col("anomaly_score") >= F.lit(cut.q if cut else 1.0))
 
 
 def feature_align(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed ingest events conformed to the model's feature columns."""
-    from payguard.plans.decisions import requests
-    from payguard.sources.payloads import parse_requests
-    ev = parse_requests(requests(spark, base_dir))
+    ev = payloads.parse_requests(decisions.requests(spark, base_dir))
     model_columns = [c for c in master_table(spark, base_dir).columns if c not in ("TransactionID", "isFraud")]
     return feat.align_events(ev, model_columns).select(
         "request_id", "TransactionAmt", "TransactionDT", "ProductCD", "card1", "addr1", "DeviceInfo",
         "hour", "day", "week", "log_amount", "entity_key")
 
 
-def _model_features(df: DataFrame) -> DataFrame:
-    """Master columns plus derived time and amount features and the entity key."""
-    return feat.with_features(df)
+def model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored master rows with their split, derived time and amount features and the entity key."""
+    return materialize(feat.with_features(split_master(spark, base_dir)))
 
 
 def train_fraud_model(spark: SparkSession, base_dir: str, params: models.CandidateParams = models.CandidateParams(),
                       out_dir: str | None = None) -> DataFrame:
     """Training job: master table, features, time split, candidates, champion and published artifacts.
 
-    Artifacts go to `out_dir` (default a new folder under the checkpoint
-    root): validation statistics, encoding parameters and vocabulary, the
-    champion's predictions per split (CSV), a JSON report of all metrics and
-    class counts, the saved champion pipeline, and the model-version record.
+    `out_dir` (default a new folder under the checkpoint root) is a model registry: the champion is
+    saved there with its encoding and becomes its next version.  Each run adds a folder of validation
+    statistics, the champion's predictions per split (CSV), and a JSON report of metrics and class counts.
     """
-    import json
-    from payguard.session import work_folder
-    out = out_dir or work_folder(spark, "fraud-model")
-    master = _model_features(split_master(spark, base_dir)).transform(materialize)
-    dataset_profile(spark, base_dir).write.json(f"{out}/validation")
-    numeric, text = models.split_feature_columns(master)
-    enc = models.fit_encoding(master, numeric, text)
-    enc.vocab.write.parquet(f"{out}/encoding/vocabulary")
-    spark.createDataFrame([(json.dumps({"numeric": enc.numeric, "text": enc.text, "medians": enc.medians,
-                                        "modes": enc.modes}),)], "params string").write.text(f"{out}/encoding/params")
-    encoded = models.apply_ordinal(master, enc).transform(materialize)
-    fitted = models.fit_candidates(encoded, enc.columns, params)
-    pred = models.predict(fitted, encoded).transform(materialize)
-    metrics = models.evaluate_predictions(pred).transform(materialize)
-    comparison = models.model_comparison(metrics)
-    champion = comparison.where("is_champion").first().model_name
-    pred.where(F.col("model_name") == champion).drop("model_name").write.partitionBy("split") \
-        .option("header", True).csv(f"{out}/predictions")
-    classes = encoded.groupBy("split", "isFraud").count()
-    metrics.write.json(f"{out}/report/metrics")
-    classes.write.json(f"{out}/report/class_counts")
-    fitted[champion].write().save(f"{out}/model")
-    version = metrics.where((F.col("model_name") == champion) & (F.col("split") == "val")).select(
-        F.lit(champion).alias("model_name"), F.lit(out).alias("artifact_path"), "precision", "recall", "f1",
-        "roc_auc", "pr_auc", "fpr", F.lit(True).alias("is_champion"), F.current_timestamp().alias("created_at"))
-    version.write.parquet(f"{out}/model_versions")
-    flags = comparison.select("model_name", "is_champion")
+    return _train(spark, base_dir, model_rows(spark, base_dir), params, out_dir or work_folder(spark, "fraud-model"))
+
+
+def _train(spark: SparkSession, base_dir: str, master: DataFrame, params: models.CandidateParams, root: str,
+           names: list[str] | None = None) -> DataFrame:
+    run = f"{root.rstrip('/')}/runs/{uuid.uuid4().hex[:12]}"
+    dataset_profile(spark, base_dir).write.json(f"{run}/validation")
+    enc = models.fit_encoding(master, *models.split_feature_columns(master))
+    encoded = materialize(models.apply_ordinal(master, enc))
+    fitted = models.fit_candidates(encoded, enc.columns, params, names)
+    pred = materialize(models.predict(fitted, encoded))
+    metrics = materialize(models.evaluate_predictions(pred))
+    flags = models.model_comparison(metrics).select("model_name", "is_champion")
+    best = flags.where("is_champion").first().model_name
+    pred.where(F.col("model_name") == best).drop("model_name").write.partitionBy("split").option("header", True).csv(f"{run}/predictions")
+    metrics.write.json(f"{run}/report/metrics")
+    encoded.groupBy("split", "isFraud").count().write.json(f"{run}/report/class_counts")
+    path = saved_models.save_model(saved_models.SavedModel(best, enc, fitted[best]), root)
+    held = metrics.where((F.col("model_name") == best) & (F.col("split") == "val")).first()
+    saved_models.add_version(spark, root, best, path, held.asDict())
     return metrics.join(flags, "model_name").select(
         "model_name", "split", F.col("n_rows").cast("long"), "n_fraud", "precision", "recall", "f1", "roc_auc",
         "pr_auc", "is_champion")
 
 
+def _moment(at: str | datetime | None) -> datetime | None:
+    """A point in time; text without an offset is UTC."""
+    at = datetime.fromisoformat(at) if isinstance(at, str) else at
+    return at.replace(tzinfo=timezone.utc) if at and not at.tzinfo else at
+
+
+def _feedback(spark: SparkSession, base_dir: str, overrides: bool) -> DataFrame:
+    """Stored labels from analysts: (source, external_transaction_id, request_id, decided_at, isFraud).
+
+    Decided reviews count, and with `overrides` also corrected automatic decisions.
+    """
+    events = payloads.ingest_events(decisions.requests(spark, base_dir))
+    zoned, verdicts = zone_decisions(events), read_table(spark, base_dir, "review_verdicts")
+    found = review.review_feedback(review.review_queue(zoned), verdicts).where(F.col("status").isin(review.VERDICTS)).select(
+        F.lit("review").alias("source"), "external_transaction_id", "request_id", "decided_at", F.col("corrected_label").alias("isFraud"))
+    if overrides:
+        first = events.groupBy("external_transaction_id").agg(F.min_by("request_id", F.struct("received_at", "request_id")).alias("request_id"))
+        found = found.unionByName(review.decision_overrides(zoned, verdicts).where("in_feedback").join(first, "external_transaction_id").select(
+            F.lit("override").alias("source"), "external_transaction_id", "request_id", F.col("override_at").alias("decided_at"),
+            F.col("corrected_label").alias("isFraud")))
+    return materialize(found)
+
+
+def _as_training_rows(spark: SparkSession, base_dir: str, feedback: DataFrame, master: DataFrame) -> DataFrame:
+    """Feedback as rows of the training split, with the features of its event; missing numbers are 0."""
+    events = payloads.parse_requests(decisions.requests(spark, base_dir)).join(feedback.select("request_id"), "request_id", "left_semi")
+    aligned = feat.align_events(events, [c for c in master.columns if c not in ("TransactionID", "isFraud", "split", "position")])
+    rows = feedback.select("request_id", "isFraud").join(aligned, "request_id") \
+        .withColumn("TransactionID", -F.col("request_id")).withColumn("split", F.lit("train")).withColumn("position", F.lit(None))
+    # Columns that a request can't fill are untyped nulls until they are cast.
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in master.schema]) \
+        .fillna(0, subset=models.split_feature_columns(master)[0])
+
+
+def _challenge(spark: SparkSession, base_dir: str, root: str, master: DataFrame, feedback: DataFrame, minimum: int, run_at,
+               params: models.CandidateParams) -> tuple[dict, dict]:
+    """Fit a challenger of the champion's kind, with the unused `feedback` if there is enough, and record it.
+
+    Returns the version rows of the champion of that time and of the challenger.
+    """
+    holder = saved_models.champion(spark, root).asDict()
+    fresh = materialize(saved_models.unused_feedback(spark, root, feedback))
+    n = fresh.count()
+    rows = master.unionByName(_as_training_rows(spark, base_dir, fresh, master)) if n >= minimum else master
+    enc = saved_models.load_model(spark, holder["model_path"]).encoding
+    encoded = materialize(models.apply_ordinal(rows, enc))
+    name = holder["model_name"]
+    fitted = models.fit_candidates(encoded, enc.columns, params, names=[name])
+    held = models.evaluate_predictions(materialize(models.predict(fitted, encoded.where("split = 'val'")))).first()
+    path = saved_models.save_model(saved_models.SavedModel(name, enc, fitted[name]), root)
+    return holder, saved_models.add_version(spark, root, name, path, held.asDict(), run_at, fresh if n >= minimum else None, n)
+
+
 def feedback_retrain(spark: SparkSession, base_dir: str, as_of=None, min_feedback: int = 100,
                      model_name: str = "logreg", params: models.CandidateParams = models.CandidateParams(),
                      out_dir: str | None = None) -> DataFrame:
-    """Retrain a challenger with recent unused analyst feedback and promote it if no worse.
+    """Retrain a challenger with recent unused analyst feedback and promote it if no worse than the champion.
 
-    Feedback decided in the 7 days before `as_of` (default the latest verdict)
-    is merged only when there are at least `min_feedback` rows; without new
-    rows there is nothing to promote.  On promotion the merged feedback is
-    marked used and a new model version is recorded under `out_dir`.
+    Feedback decided in the 7 days up to `as_of` (default the latest verdict) is merged only when there
+    are at least `min_feedback` rows.  `out_dir` is a model registry; an empty or new one first gets a
+    `model_name` model as its champion.  Promotion swaps the champion and marks the feedback used.
     """
-    from payguard.operators import review
-    from payguard.plans import decisions as dplans
-    from payguard.session import work_folder
-    from payguard.sources.payloads import parse_requests
-    out = out_dir or work_folder(spark, "retrain")
-    fb = review.review_feedback(dplans._queue(spark, base_dir), dplans._verdicts(spark, base_dir)) \
-        .where(F.col("status").isin(review.VERDICTS))
-    if as_of is None:
-        as_of = fb.agg(F.max("decided_at")).first()[0]
+    root = out_dir or work_folder(spark, "retrain")
+    master = model_rows(spark, base_dir)
+    if saved_models.champion(spark, root) is None:
+        _train(spark, base_dir, master, params, root, [model_name])
+    feedback = _feedback(spark, base_dir, overrides=False)
+    as_of = _moment(as_of) or feedback.agg(F.max("decided_at")).first()[0]
     end = F.lit(as_of).cast("timestamp")
-    window = fb.where((F.col("decided_at") > end - F.expr("INTERVAL 7 DAYS")) & (F.col("decided_at") <= end))
-    n_feedback = window.count()
-    merged = n_feedback >= min_feedback
-    master = _model_features(split_master(spark, base_dir))
-    numeric, text = models.split_feature_columns(master)
-    enc = models.fit_encoding(master, numeric, text)
-    base_rows = master
-    if merged:
-        events = parse_requests(dplans.requests(spark, base_dir))
-        aligned = feat.align_events(events, [c for c in master.columns if c not in ("TransactionID", "isFraud",
-                                                                                      "split", "position")])
-        extra = window.select("request_id", F.col("corrected_label").alias("isFraud")).join(aligned, "request_id") \
-            .withColumn("TransactionID", -F.col("request_id")).withColumn("split", F.lit("train")) \
-            .withColumn("position", F.lit(None).cast("long")).drop("request_id")
-        # Columns that a request can't fill are untyped nulls until they are cast; numbers among them become 0.
-        extra = extra.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in master.schema]).fillna(0, subset=numeric)
-        base_rows = master.unionByName(extra)
-    champ_data = models.apply_ordinal(master, enc).transform(materialize)
-    chall_data = models.apply_ordinal(base_rows, enc).transform(materialize) if merged else champ_data
-    champ = models.fit_candidates(champ_data, enc.columns, params, names=[model_name])
-    chall = models.fit_candidates(chall_data, enc.columns, params, names=[model_name])
-    val = champ_data.where(F.col("split") == "val")
-
-    def val_metrics(fitted):
-        return models.evaluate_predictions(models.predict(fitted, val)).first()
-    a, b = val_metrics(champ), val_metrics(chall)
-    promoted = bool(merged and (b.f1 or 0) >= (a.f1 or 0) and (b.recall or 0) >= (a.recall or 0)
-                    and (b.fpr or 0) <= 1.1 * (a.fpr or 0))
-    if promoted:
-        chall[model_name].write().save(f"{out}/model")
-        window.select("external_transaction_id", F.lit(True).alias("used_for_training"),
-                      F.lit(out).alias("training_batch_id")).write.parquet(f"{out}/used_feedback")
-    row = [(int(n_feedback), bool(merged), a.f1, b.f1, a.recall, b.recall, a.fpr, b.fpr, promoted)]
-    result = spark.createDataFrame(row, "n_feedback long, merged boolean, champion_f1 double, challenger_f1 double, "
+    recent = feedback.where((F.col("decided_at") > end - F.expr("INTERVAL 7 DAYS")) & (F.col("decided_at") <= end))
+    old, new = _challenge(spark, base_dir, root, master, recent, min_feedback, as_of, params)
+    row = (new["n_feedback"], new["merged"], *[r[m] for m in ("f1", "recall", "fpr") for r in (old, new)], new["promoted"])
+    return spark.createDataFrame([row], "n_feedback long, merged boolean, champion_f1 double, challenger_f1 double, "
                                         "champion_recall double, challenger_recall double, champion_fpr double, "
                                         "challenger_fpr double, promoted boolean")
-    result.write.parquet(f"{out}/model_versions")
-    return result
+
+
+def champion_registry(spark: SparkSession, base_dir: str, runs: tuple[str, ...] = ("2024-07-01", "2024-10-01", "2025-01-01", "2025-04-01"),
+                      days: int = 180, minimum: int = 100, params: models.CandidateParams = models.CandidateParams(),
+                      out_dir: str | None = None) -> DataFrame:
+    """Version history over successive retraining runs: one champion at a time, each feedback row used once.
+
+    A new registry starts with the champion of a full training.  Every run takes the unused feedback of
+    the `days` before it, reviews and corrected automatic decisions alike.
+    """
+    root = out_dir or work_folder(spark, "registry")
+    master = model_rows(spark, base_dir)
+    if saved_models.champion(spark, root) is None:
+        _train(spark, base_dir, master, params, root)
+    feedback = _feedback(spark, base_dir, overrides=True)
+    for run_at in map(_moment, runs):
+        recent = feedback.where((F.col("decided_at") >= F.lit(run_at - timedelta(days=days))) & (F.col("decided_at") < F.lit(run_at)))
+        _challenge(spark, base_dir, root, master, recent, minimum, run_at, params)
+    return saved_models.model_versions(spark, root).select(
+        "version", "run_at", "n_feedback", "merged", "f1", "recall", "precision", "pr_auc", "fpr", "promoted", "is_champion")
+
+
+def model_decisions(spark: SparkSession, base_dir: str, registry: str | None = None,
+                    params: models.CandidateParams = models.CandidateParams()) -> DataFrame:
+    """Decide every ingest event with the score of the registry's champion instead of the amount fallback.
+
+    Without a `registry` a model is trained into a new one first; a registry that holds no model leaves
+    the fallback in place.
+    """
+    if registry is None:
+        registry = work_folder(spark, "fraud-model")
+        train_fraud_model(spark, base_dir, params, registry)
+    events, holder = payloads.ingest_events(decisions.requests(spark, base_dir)), saved_models.champion(spark, registry)
+    if holder:
+        model = saved_models.load_model(spark, holder.model_path)
+        aligned = feat.align_events(events, model.encoding.columns)
+        events = events.join(materialize(saved_models.fraud_scores(model, aligned, "request_id")), "request_id")
+    decided, _ = blocklist.replay_blocklist(events, read_table(spark, base_dir, "policy_changes"), read_table(spark, base_dir, "blocklist_seed"))
+    return decided.select("request_id", F.lit(holder.model_name if holder else "rule-fallback").alias("model_name"), "fraud_score",
+                          "fraud_threshold", "decision", "is_fraud_prediction", "alert_severity", "reasons")
