@@ -54,6 +54,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, target = _fs(spark, path)
+    return fs.exists(target)
+
+
 def publish(df: DataFrame, path: str) -> bool:
     """Write `df` to the new folder `path`; False, with nothing written, if it exists.
 
@@ -76,6 +81,12 @@ def publish_tables(tables: dict[str, DataFrame], path: str) -> bool:
     return True
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job wrote itself."""
+    fs, target = _fs(spark, path)
+    fs.delete(target, True)
+
+
 def published_versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[int]:
     """Complete snapshot numbers under `root`, ascending; `marker` is a file that each of them holds."""
     fs, _ = _fs(spark, root)

@@ -11,19 +11,19 @@ from payguard.sources.tables import read_table
 
 
 def _payments(spark, base):
-    return rep.payment_rollup(spark, base)
+    return rep.stored_mart(spark, base, "payment_rollup")
 
 
 def _credit(spark, base):
-    return rep.credit_rollup(spark, base)
+    return rep.stored_mart(spark, base, "credit_rollup")
 
 
 def _support(spark, base):
-    return rep.support_rollup(spark, base)
+    return rep.stored_mart(spark, base, "support_rollup")
 
 
 def _campaign(spark, base):
-    return rep.campaign_rollup(spark, base)
+    return rep.stored_mart(spark, base, "campaign_rollup")
 
 
 def _targets(spark, base):
@@ -54,12 +54,12 @@ def credit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merchant_region_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account-profile totals per period and region."""
-    return kpis.merchant_region_summary(rep.account_profile(spark, base_dir))
+    return kpis.merchant_region_summary(rep.stored_mart(spark, base_dir, "account_profile"))
 
 
 def merchant_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk-band mix and suspected hidden-merchant exposure per period."""
-    return kpis.merchant_exposure(rep.account_profile(spark, base_dir))
+    return kpis.merchant_exposure(rep.stored_mart(spark, base_dir, "account_profile"))
 
 
 def acquisition_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,8 +88,8 @@ def period_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.period_coverage({
         "payment_rollup": _payments(spark, base_dir), "campaign_rollup": _campaign(spark, base_dir),
         "support_rollup": _support(spark, base_dir), "credit_rollup": _credit(spark, base_dir),
-        "account_profile": rep.account_profile(spark, base_dir),
-        "cross_sell_rules": rep.cross_sell_rules(spark, base_dir)})
+        "account_profile": rep.stored_mart(spark, base_dir, "account_profile"),
+        "cross_sell_rules": rep.stored_mart(spark, base_dir, "cross_sell_rules")})
 
 
 def _history(spark, base):
@@ -132,12 +132,12 @@ def retention_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 def account_ranking(spark: SparkSession, base_dir: str, year: int | None = None, month: int | None = None,
                     risk_level: str | None = None, min_anomaly: float | None = None) -> DataFrame:
     """Account profiles of a period (default the latest) ranked by anomaly and volume."""
-    return kpis.account_ranking(rep.account_profile(spark, base_dir), year, month, risk_level, min_anomaly)
+    return kpis.account_ranking(rep.stored_mart(spark, base_dir, "account_profile"), year, month, risk_level, min_anomaly)
 
 
 def pair_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-sell pairs ranked by lift with the top five by shared users."""
-    return kpis.pair_ranking(rep.cross_sell_rules(spark, base_dir))
+    return kpis.pair_ranking(rep.stored_mart(spark, base_dir, "cross_sell_rules"))
 
 
 def segment_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,12 +148,12 @@ def segment_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def service_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten services per period by revenue stacked from cross-sell pairs."""
-    return kpis.service_totals(kpis.service_stack(rep.cross_sell_rules(spark, base_dir)))
+    return kpis.service_totals(kpis.service_stack(rep.stored_mart(spark, base_dir, "cross_sell_rules")))
 
 
 def portfolio_quadrant(spark: SparkSession, base_dir: str) -> DataFrame:
     """Services classified against the period's median revenue and users."""
-    return kpis.portfolio_quadrant(kpis.service_stack(rep.cross_sell_rules(spark, base_dir)))
+    return kpis.portfolio_quadrant(kpis.service_stack(rep.stored_mart(spark, base_dir, "cross_sell_rules")))
 
 
 def fee_impact(spark: SparkSession, base_dir: str, rows=scenarios.DEFAULT_FEE_SCENARIOS) -> DataFrame:
@@ -181,12 +181,12 @@ def credit_stress(spark: SparkSession, base_dir: str, rows=scenarios.DEFAULT_CRE
 
 def bundle_impact(spark: SparkSession, base_dir: str, discounts=scenarios.DEFAULT_DISCOUNTS) -> DataFrame:
     """What-if bundle discount for every ordered service pair and discount."""
-    return scenarios.bundle_impact(rep.cross_sell_rules(spark, base_dir), discounts)
+    return scenarios.bundle_impact(rep.stored_mart(spark, base_dir, "cross_sell_rules"), discounts)
 
 
 def conversion_impact(spark: SparkSession, base_dir: str, rates=scenarios.DEFAULT_CONVERSION_RATES) -> DataFrame:
     """What-if conversion of suspected hidden merchants per period and rate."""
-    return scenarios.conversion_impact(rep.account_profile(spark, base_dir), rates)
+    return scenarios.conversion_impact(rep.stored_mart(spark, base_dir, "account_profile"), rates)
 
 
 def amount_quantiles_approx(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -5,46 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payguard.operators import marts, upsert
+from payguard.operators import marts, period_store
 from payguard.plans import reporting as rep
 from payguard.session import checkpoint_root, work_folder
 
-MART_KEYS = {
-    "payment_rollup": ["year", "month", "transaction_type", "region"],
-    "campaign_rollup": ["year", "month", "channel"],
-    "support_rollup": ["year", "month"],
-    "credit_rollup": ["year", "month", "segment", "region"],
-    "account_profile": ["year", "month", "account_id"],
-    "cross_sell_rules": ["year", "month", "service_a", "service_b"],
-}
-
-
 def refresh_marts(spark: SparkSession, base_dir: str, warehouse: str) -> DataFrame:
     """Build the six monthly marts and upsert each into `warehouse/<mart>` by its grain.
 
-    Payments load first; campaign and ticket rows are kept only for periods
-    present in the stored payment mart.  Returns rows per (mart, year, month)
-    after the refresh.  Running it again on the same input publishes
-    snapshots with identical content.
+    Payments load first; campaign and ticket rows are kept only for periods present in the stored payment
+    mart.  Returns rows per (mart, year, month) after the refresh.  Only months whose rows change are
+    written, so running it again on the same input writes none.
     """
     root = warehouse.rstrip("/")
-    upsert.upsert(spark, f"{root}/payment_rollup", rep.payment_rollup(spark, base_dir), MART_KEYS["payment_rollup"])
-    periods = marts.valid_periods(upsert.read_current(spark, f"{root}/payment_rollup"))
-    built = {
-        "campaign_rollup": marts.campaign_rollup(rep.campaigns(spark, base_dir), periods),
-        "support_rollup": marts.support_rollup(rep.tickets(spark, base_dir), periods),
-        "credit_rollup": rep.credit_rollup(spark, base_dir),
-        "account_profile": rep.account_profile(spark, base_dir),
-        "cross_sell_rules": rep.cross_sell_rules(spark, base_dir),
-    }
-    for name, df in built.items():
-        upsert.upsert(spark, f"{root}/{name}", df, MART_KEYS[name])
-    counts = None
-    for name in MART_KEYS:
-        c = upsert.read_current(spark, f"{root}/{name}").groupBy("year", "month") \
-            .agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("mart"), "year", "month", "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    wallet, products = rep.wallet(spark, base_dir), rep.products(spark, base_dir)
+
+    def store(name: str, rows: DataFrame) -> None:
+        period_store.upsert_periods(spark, f"{root}/{name}", rows, rep.MART_KEYS[name])
+
+    store("payment_rollup", marts.payment_rollup(wallet, products))
+    payments = period_store.read_periods(spark, f"{root}/payment_rollup")
+    periods = marts.valid_periods(marts.payment_rollup(wallet, products) if payments is None else payments)
+    store("campaign_rollup", marts.campaign_rollup(rep.campaigns(spark, base_dir), periods))
+    store("support_rollup", marts.support_rollup(rep.tickets(spark, base_dir), periods))
+    store("credit_rollup", marts.credit_rollup(rep.loans(spark, base_dir)))
+    store("account_profile", marts.account_profile(wallet))
+    store("cross_sell_rules", marts.cross_sell_rules(wallet, products))
+    counts = [(name, e.period // 100, e.period % 100, e.rows) for name in rep.MART_KEYS for e in period_store.manifest(spark, f"{root}/{name}")]
+    return spark.createDataFrame(counts, "mart string, year int, month int, rows long")
 
 
 def monthly_marts_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,6 +53,7 @@ def keyed_upsert(spark: SparkSession, base_dir: str, mode: str = "update") -> Da
     prod = rep.products(spark, base_dir)
     old = marts.payment_rollup(w.where(F.col("step") < 8784), prod)
     new = marts.payment_rollup(w.where(F.col("step") >= 8040), prod)
-    upsert.upsert(spark, root, old, MART_KEYS["payment_rollup"])
-    upsert.upsert(spark, root, new, MART_KEYS["payment_rollup"], mode=mode)
-    return upsert.read_current(spark, root)
+    period_store.upsert_periods(spark, root, old, rep.MART_KEYS["payment_rollup"])
+    period_store.upsert_periods(spark, root, new, rep.MART_KEYS["payment_rollup"], mode=mode)
+    stored = period_store.read_periods(spark, root)
+    return old if stored is None else stored

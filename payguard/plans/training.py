@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.functions.ordering import exact_quantiles
-from payguard.operators import blocklist, models, review, saved_models
+from payguard.operators import blocklist, models, period_store, review, saved_models
 from payguard.operators import features as feat
 from payguard.operators.decisions import zone_decisions
+from payguard.operators.upsert import exists, publish
 from payguard.plans import decisions
-from payguard.session import checkpoint_root, materialize, work_folder
+from payguard.session import materialize, shared_folder, work_folder
 from payguard.sources import payloads
-from payguard.sources.tables import read_table
+from payguard.sources.tables import read_table, table_path
 
 SAMPLE_COLUMNS = ["TransactionID", "isFraud", "TransactionDT", "TransactionAmt"]
 
@@ -37,14 +38,22 @@ def master_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_master(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Joined master table with time-split labels, checkpointed: every fit re-reads it.
+    """Joined master table with time-split labels, published once for all training jobs.
 
-    Positions are computed on the two key columns only and joined back.
+    It is kept under a digest of its input files: unchanged inputs are not joined again, changed ones
+    are.  Positions are computed on the two key columns only and joined back.
     """
-    checkpoint_root(spark)
+    inputs = period_store.fingerprint(spark, [table_path(base_dir, t) for t in ("card_txns", "card_identity")])
+    path = shared_folder(spark, f"card-master/{inputs}")
+    if not exists(spark, path):
+        publish(_split_master(spark, base_dir), path)
+    return spark.read.parquet(path)
+
+
+def _split_master(spark: SparkSession, base_dir: str) -> DataFrame:
     keys = feat.temporal_split(card_txns(spark, base_dir).select("TransactionID", "TransactionDT")) \
         .select("TransactionID", "position", "split")
-    return master_table(spark, base_dir).join(keys, "TransactionID").transform(materialize)
+    return master_table(spark, base_dir).join(keys, "TransactionID")
 
 
 def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:

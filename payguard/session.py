@@ -71,3 +71,9 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run of a job."""
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     return f"{root.rstrip('/')}/payguard-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """The folder of this name under the shared checkpoint root, for tables that several jobs use."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/payguard-tables/{name}"

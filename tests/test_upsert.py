@@ -2,8 +2,8 @@ import tempfile
 
 import pytest
 
-from payguard.operators import upsert
-from payguard.plans import refresh
+from payguard.operators import period_store, upsert
+from payguard.plans import refresh, reporting, training
 
 KEY = ["k"]
 
@@ -44,7 +44,7 @@ def test_versioned_store_is_idempotent(spark):
 
 def test_keyed_upsert_keeps_every_key_once(spark, sf001):
     out = refresh.keyed_upsert(spark, sf001)
-    keys = out.select(*refresh.MART_KEYS["payment_rollup"])
+    keys = out.select(*reporting.MART_KEYS["payment_rollup"])
     assert keys.count() == keys.distinct().count() > 0
 
 
@@ -52,6 +52,44 @@ def test_refresh_twice_changes_nothing(spark, sf0001):
     wh = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh"
     a = sorted(map(tuple, refresh.refresh_marts(spark, sf0001, wh).collect()))
     b = sorted(map(tuple, refresh.refresh_marts(spark, sf0001, wh).collect()))
-    assert a == b and {r[0] for r in a} == set(refresh.MART_KEYS)
-    for mart in refresh.MART_KEYS:
-        assert upsert.published_versions(spark, f"{wh}/{mart}") == [1, 2]
+    assert a == b and {r[0] for r in a} == set(reporting.MART_KEYS)
+    for mart in reporting.MART_KEYS:
+        first, second = (spark.read.parquet(f"{wh}/{mart}/manifest/v=00000{v}").select("period", "path").collect() for v in (1, 2))
+        assert sorted(first) == sorted(second) != []
+
+
+def test_only_changed_months_are_rewritten(spark, monkeypatch):
+    root, key = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t", ["year", "month", "k"]
+    rows = lambda *values: spark.createDataFrame(list(values), "year int, month int, k string, a double")
+    assert period_store.upsert_periods(spark, root, rows((2024, 1, "x", 1.0), (2024, 2, "x", 2.0), (2024, 2, None, 3.0)), key) == [202401, 202402]
+    first = {e.period: e.path for e in period_store.manifest(spark, root)}
+    later = rows((2024, 1, "x", 1.0), (2024, 2, "x", 5.0), (2024, 3, "y", None))
+    monkeypatch.setattr(period_store, "publish", lambda df, path: False)
+    with pytest.raises(RuntimeError):
+        period_store.upsert_periods(spark, root, later, key)
+    monkeypatch.undo()
+    assert {e.period: e.path for e in period_store.manifest(spark, root)} == first
+    assert period_store.upsert_periods(spark, root, later, key) == [202402, 202403]
+    second = {e.period: e.path for e in period_store.manifest(spark, root)}
+    assert second[202401] == first[202401] and second[202402] != first[202402]
+    got = {tuple(r) for r in period_store.read_periods(spark, root).collect()}
+    assert got == {(2024, 1, "x", 1.0), (2024, 2, "x", 5.0), (2024, 2, None, 3.0), (2024, 3, "y", None)}
+
+
+def test_master_table_is_joined_again_only_for_changed_files(spark, sf0001, monkeypatch):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("card_txns", "card_identity"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    built, build = [], training._split_master
+    monkeypatch.setattr(training, "_split_master", lambda *args: built.append(1) or build(*args))
+    n = training.split_master(spark, base).count()
+    assert training.split_master(spark, base).count() == n and len(built) == 1
+    one = spark.read.parquet(f"{base}/card_txns.parquet").limit(1).selectExpr("* except (TransactionID)", "-5L as TransactionID")
+    one.write.mode("append").parquet(f"{base}/card_txns.parquet")
+    assert training.split_master(spark, base).count() == n + 1 and len(built) == 2
+
+
+def test_stored_marts_follow_their_input_files(spark, sf0001):
+    first = reporting.stored_mart(spark, sf0001, "credit_rollup")
+    again = reporting.stored_mart(spark, sf0001, "credit_rollup")
+    assert sorted(first.inputFiles()) == sorted(again.inputFiles()) != []
