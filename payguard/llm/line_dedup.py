@@ -57,23 +57,22 @@ def without_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, i
                            text_col: str = "text") -> DataFrame:
     """`docs` with repeated lines cut from the text, and two more columns, `n_lines` and `n_removed`.
 
-    All rows and columns stay; columns of those two names are replaced.  Rows that share an id are
-    one document given twice and lose the same lines.  Null texts stay null, with no lines.
+    All rows and columns stay; columns of those two names are replaced.  Every row is a document of its
+    own, whatever its id, and of matching lines the first in the table's order stays.  Null texts stay
+    null, with no lines; texts may have any length; an empty table stays empty.
     """
-    gone = stored(repeated_lines(docs, percent, id_col, text_col).select(
-        F.col("doc_id").alias("_id"), F.col("lines").alias("_gone")), "repeated")
-    if (gone.agg(F.sum(F.size("_gone"))).first()[0] or 0) <= BROADCAST_ROWS:
+    keyed = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents")
+    texts = keyed.select("row", F.col("doc")[text_col].alias("text"))
+    gone = stored(repeated_lines(texts, percent, "row", "text").select(F.col("doc_id").alias("row"), F.col("lines").alias("gone")), "repeated")
+    if (gone.agg(F.sum(F.size("gone"))).first()[0] or 0) <= BROADCAST_ROWS:
         gone = F.broadcast(gone)
-    lines = F.split(F.col(text_col), "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n"))
-    old = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    return (docs.select(*old).join(gone, F.col(id_col).cast("long").eqNullSafe(F.col("_id")), "left")
-            .withColumn("_lines", lines)
-            .select(*[text.alias(c) if c == text_col else F.col(c) for c in old],
-                    F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_lines"),
-                    F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed")))
+    old, lines = F.col("doc")[text_col], F.split(F.col("doc")[text_col], "\n", -1)
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    text = F.when(F.col("gone").isNull(), old).otherwise(F.array_join(F.transform(kept, lambda i: F.get(F.col("lines"), i)), "\n"))
+    return (keyed.join(gone, "row", "left").withColumn("lines", lines).select(
+        *[(text if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")],
+        F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed")))
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from payguard.llm.storage import narrow_side, stored
 #: Splits a text into (part number, sorted distinct tokens); a document is one part, a line another.
 Splitter = Callable[[str | None], list[tuple[int, np.ndarray]]]
 
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 500_000
 BUCKET_TOKENS = 2_000_000
 #: Each word starts a shingle, and words have about this many bytes with the space.
 BYTES_PER_TOKEN = 6

@@ -88,6 +88,15 @@ def test_later_copies_of_short_lines_go(spark):
     assert [got[i].n_removed for i in range(4)] == [0, 2, 2, 1]
 
 
+def test_rows_with_null_or_repeated_ids_keep_their_own_lines(spark):
+    copied, own = "the first of these lines is here twice", "this line of seven words is unique"
+    rows = [(None, f"{own} a\n{copied}", 1, 2), (None, f"{copied}\n{own} b", 3, 4), (7, f"x\n{copied}", 5, 6), (7, f"y\n{own} but much longer than others", 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, row int").coalesce(1)
+    got = line_dedup.without_repeated_lines(docs).collect()
+    assert {(r.doc_id, r.text, r._id, r.row) for r in got} == {
+        rows[0], (None, f"{own} b", 3, 4), (7, "x", 5, 6), rows[3]}
+
+
 def test_benchmark_windows_equal_a_scan(spark, texts):
     rng = random.Random(5)
     items = [(i, sentence(rng, n)) for i, n in enumerate((30, 12, 10, 3, 1))] + [(8, ""), (9, None), (10, "Zwölf, Äpfel!")]
