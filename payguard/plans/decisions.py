@@ -33,8 +33,10 @@ def _seed(spark, base):
     return read_table(spark, base, "blocklist_seed")
 
 
-def payload_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed payment events from JSON request bodies."""
+def payload_scan(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed payment events from JSON request bodies; the others go to the table `rejects` in `out_dir`."""
+    out = (out_dir or work_folder(spark, "payloads")).rstrip("/")
+    upsert(spark, f"{out}/rejects", payload_rejects(spark, base_dir), ["request_id"])
     return payloads.payload_events(requests(spark, base_dir))
 
 
@@ -180,11 +182,21 @@ def _verdicts(spark, base):
     return read_table(spark, base, "review_verdicts")
 
 
-def review_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Verdicts applied to the review queue: status, labels and error flags."""
-    fb = review.review_feedback(_queue(spark, base_dir), _verdicts(spark, base_dir))
-    return fb.select("external_transaction_id", "status", "reviewer", "decided_at", "original_label",
-                     "corrected_label", "is_false_positive", "is_false_negative")
+def review_feedback(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Verdicts applied to the review queue: status, labels and error flags.
+
+    `out_dir` (default a new folder) gets the status of every queue item, a feedback row for each decided
+    one, and an audit row for each verdict; a second run updates them.
+    """
+    out = (out_dir or work_folder(spark, "reviews")).rstrip("/")
+    queue, verdicts = materialize(_queue(spark, base_dir)), _verdicts(spark, base_dir)
+    fb = materialize(review.review_feedback(queue, verdicts).select(
+        "external_transaction_id", "status", "reviewer", "decided_at", "original_label", "corrected_label", "is_false_positive",
+        "is_false_negative"))
+    upsert(spark, f"{out}/queue_status", fb.select("external_transaction_id", "status", "reviewer", "decided_at"), ["external_transaction_id"])
+    upsert(spark, f"{out}/feedback_pool", fb.where("status != 'PENDING'"), ["external_transaction_id"])
+    upsert(spark, f"{out}/audit", review.review_audit(queue, verdicts), ["transaction_id", "event_time", "event_hash"])
+    return fb
 
 
 def decision_override(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

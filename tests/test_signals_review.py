@@ -104,3 +104,18 @@ def test_decision_counters_on_tables(spark, sf001):
     log = dplans.decision_log(spark, sf001)
     assert r.total == log.count() and r.blocked == log.where("decision = 'block'").count()
     assert r.open_alerts == log.where("alert").count()
+
+
+def test_reviews_and_rejects_are_written_and_updated(spark, sf001):
+    import tempfile
+    from payguard.operators.upsert import read_current
+    from payguard.plans import decisions as plans
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fb = plans.review_feedback(spark, sf001, out)
+    plans.review_feedback(spark, sf001, out)
+    assert read_current(spark, f"{out}/queue_status").count() == fb.count() > 0
+    assert read_current(spark, f"{out}/feedback_pool").count() == fb.where("decided_at is not null").count()
+    audit = plans.review_audit(spark, sf001).distinct()
+    assert read_current(spark, f"{out}/audit").distinct().count() == audit.count() > 0
+    plans.payload_scan(spark, sf001, out)
+    assert read_current(spark, f"{out}/rejects").count() == plans.payload_rejects(spark, sf001).count()
