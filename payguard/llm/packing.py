@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payguard.llm.storage import stored
-from payguard.llm.tokens import byte_ranks, encoder
+from payguard.llm.tokens import encoder, read_vocabulary
 from payguard.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -26,11 +26,11 @@ GENERATIONS = 3
 STATE = "team long, island int, counts binary, bins binary, used long"
 
 
-def pieces(docs: DataFrame, ranks: dict[bytes, int], size: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
+def pieces(docs: DataFrame, vocabulary: tuple[dict[bytes, int], dict[str, int]], size: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Token pieces of every document: only its first may be shorter than `size` if it is cut."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of, end = encoder(ranks), np.array([end_id], dtype="<u4").tobytes()
+        ids_of, end = encoder(*vocabulary), np.array([end_id], dtype="<u4").tobytes()
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame.doc_id, frame.text):
@@ -175,7 +175,7 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_
     unsigned 32-bit numbers), sequence_id, offset.  Full pieces are sequences of their own; the others
     are dealt at random into teams of about `GROUP_PIECES`, each packed by its own islands.
     """
-    cut = stored(pieces(docs, byte_ranks(tokenizer_file), size, end_id, id_col, text_col), "pieces")
+    cut = stored(pieces(docs, read_vocabulary(tokenizer_file), size, end_id, id_col, text_col), "pieces")
     part = cut.filter(F.col("length") < size)
     teams = -(-part.count() // GROUP_PIECES) or 1
     part = part.withColumn("team", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(teams)))

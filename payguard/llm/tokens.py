@@ -11,27 +11,27 @@ import numpy as np
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_ranks(path: str) -> dict[bytes, int]:
-    """Id of every byte string in a byte-level BPE file whose ids follow the order of its merges.
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of the byte strings and of the special tokens in a byte-level BPE file whose ids follow its merges.
 
     Such files write a byte as the character of its number if that is printable, and the n-th other
     byte as character 256 + n.
     """
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
-    special = {t["content"] for t in model.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in set(printable)]
     byte_of = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
-    return {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
+    return {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}, special
 
 
-def encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
+def encoder(ranks: dict[bytes, int], special: dict[str, int]) -> Callable[[str], bytes]:
     """A function from a text to its ids as little-endian unsigned 32-bit numbers.
 
-    Special tokens in a text count as ordinary characters.
+    A special token written in a text gets its own id, as `tokenizers` gives it by default.
     """
     import tiktoken
 
-    vocabulary = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(vocabulary.encode_ordinary(text), dtype="<u4").tobytes()
+    vocabulary = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: np.array(vocabulary.encode(text, allowed_special="all"), dtype="<u4").tobytes()

@@ -16,7 +16,6 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 def test_pieces_tile_documents_and_sequences(spark):
     texts = [None, "", " ", "It's  a\tb\n\nc <|endoftext|> é\u2003x", "foo.\nBar 12 3½", "word " * 5_000, *("some more text " * n for n in range(1, 300, 7))]
     plain = Tokenizer.from_file(FILE)
-    plain.encode_special_tokens = True
     rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), FILE).collect()
     for i, text in enumerate(texts):
         ids = np.array(plain.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
@@ -72,10 +71,10 @@ def test_held_out_accuracy(spark, method, label):
 
 
 def test_vocabulary_file_gives_the_tokenizers_ids():
-    encode, plain = tokens.encoder(tokens.byte_ranks(FILE)), Tokenizer.from_file(FILE)
+    encode, plain = tokens.encoder(*tokens.read_vocabulary(FILE)), Tokenizer.from_file(FILE)
     rng = random.Random(1)
     for _ in range(300):
-        text = "".join(rng.choice("ab'sé1 .\n\t\u00a0日") for _ in range(rng.randrange(30)))
+        text = "".join(rng.choice([*"ab'sé1 .\n\t\u00a0日", "<|endoftext|>", "<|end"]) for _ in range(rng.randrange(30)))
         assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
