@@ -14,7 +14,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -37,14 +37,22 @@ UNIT = "doc_id long, part int, n int, digest long, shared int"
 
 
 def _packed(chunk: int, buckets: int, ids: list, units: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
-    """Rows of one chunk: its distinct shingles by bucket, and what the chunk itself knows of its sets."""
     sizes = np.array([len(t) for _, t in units], dtype=np.int64)
-    tokens = np.concatenate([t for _, t in units])
+    return packed(chunk, buckets, ids, [p for p, _ in units], np.concatenate([t for _, t in units]), sizes,
+                  [hashing.digest(t) for _, t in units])
+
+
+def packed(chunk: int, buckets: int, ids: Sequence, parts: Sequence[int], tokens: np.ndarray, sizes: np.ndarray,
+           digests: Sequence[int]) -> pd.DataFrame:
+    """Rows of one chunk: its distinct shingles by bucket, and what the chunk itself knows of its sets.
+
+    `tokens` holds the sets one after the other, each with the number of shingles that `sizes` names.
+    """
     order = np.argsort(tokens, kind="stable")
-    tokens, owner = tokens[order], np.repeat(np.arange(len(units), dtype=np.int32), sizes)[order]
+    tokens, owner = tokens[order], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
     first = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]]) if len(tokens) else np.empty(0, np.int64)
     count = np.diff(np.r_[first, len(tokens)])
-    known = np.bincount(owner[np.repeat(count > 1, count)], minlength=len(units))
+    known = np.bincount(owner[np.repeat(count > 1, count)], minlength=len(sizes))
     lone = np.where(count == 1, owner[first], -1).astype(np.int32)
     tokens = tokens[first]
     bucket = ((tokens >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
@@ -52,7 +60,7 @@ def _packed(chunk: int, buckets: int, ids: list, units: list[tuple[int, np.ndarr
     prints = hashing.mix(tokens).astype(np.uint32)
     rows = [(int(bucket[a]), chunk, prints[a:b].tobytes(), lone[a:b].tobytes())
             for a, b in zip(cut, np.r_[cut[1:], len(tokens)])]
-    about = pickle.dumps((ids, [p for p, _ in units], sizes, [hashing.digest(t) for _, t in units], known))
+    about = pickle.dumps((ids, parts, sizes, digests, known))
     rows.append((chunk % buckets, chunk, None, about))
     return pd.DataFrame(rows, columns=["bucket", "chunk", "prints", "payload"])
 
@@ -88,12 +96,23 @@ def _merged(frame: pd.DataFrame) -> pd.DataFrame:
                          "shared": shared})
 
 
+def bucket_count(texts: DataFrame) -> int:
+    """Into how many ranges of hashes the shingles of a column `text` are dealt."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_TOKEN // BUCKET_TOKENS)
+
+
+def counted(texts: DataFrame, pack: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> DataFrame:
+    """One row per set that `pack` finds in the texts, with the number of its shingles that another set holds too."""
+    return (texts.mapInPandas(pack, "bucket long, chunk long, prints binary, payload binary")
+            .groupBy("bucket").applyInPandas(_shared, "chunk long, payload binary, counts boolean")
+            .groupBy("chunk").applyInPandas(_merged, UNIT))
+
+
 def census(docs: DataFrame, split: Splitter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per set: its document, part, size, digest, and shingles that another set holds too."""
     text = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    size = text.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(least, size // BYTES_PER_TOKEN // BUCKET_TOKENS)
+    buckets = bucket_count(text)
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunk, held, ids, units = TaskContext.get().partitionId() << 32, 0, [], []
@@ -109,9 +128,7 @@ def census(docs: DataFrame, split: Splitter, id_col: str = "doc_id", text_col: s
         if units:
             yield _packed(chunk, buckets, ids, units)
 
-    return (text.mapInPandas(pack, "bucket long, chunk long, prints binary, payload binary")
-            .groupBy("bucket").applyInPandas(_shared, "chunk long, payload binary, counts boolean")
-            .groupBy("chunk").applyInPandas(_merged, UNIT))
+    return counted(text, pack)
 
 
 def _sets(docs: DataFrame, split: Splitter, classes: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -135,13 +152,13 @@ def _sets(docs: DataFrame, split: Splitter, classes: DataFrame, id_col: str, tex
             .select("node", F.size("tokens").alias("n"), "tokens").dropDuplicates(["node"]))
 
 
-def _reach(percent: int, n: Column, at: Column, m: Column, to: Column) -> Column:
+def reach(percent: int, n: Column, at: Column, m: Column, to: Column) -> Column:
     """Length and positional bounds for sets of n and m tokens that share the tokens at places at and to."""
     return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
             & ((100 + percent) * F.least(n - at, m - to) >= percent * (n + m)))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose sets reach the similarity."""
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("tokens").alias(f"{side}_tokens")), side)
@@ -153,26 +170,34 @@ def _pair(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Link distinct stored sets (node, n, tokens) of similarity percent / 100: (node, root) of linked ones."""
-    tokens = sets.select("node", "n", F.explode("tokens").alias("token"))
+def prefix_index(sets: DataFrame, percent: int, *also: str) -> DataFrame:
+    """The necessary prefix of each distinct stored set (node, n, tokens), rarest tokens first, with places `at`.
+
+    Columns named in `also` are carried along.  `wealth` is the average use of the set's tokens.
+    """
+    keys = ["node", "n", *also]
+    tokens = sets.select(*keys, F.explode("tokens").alias("token"))
     common = tokens.groupBy("token").agg(F.count("*").alias("uses")).filter("uses > 1")
-    ordered = (tokens.join(common, "token").groupBy("node", "n")
+    ordered = (tokens.join(common, "token").groupBy(*keys)
                .agg(F.sort_array(F.collect_list(F.struct("uses", "token"))).alias("held"), F.sum("uses").alias("uses"))
                .filter(100 * F.size("held") >= percent * F.col("n")))
     lone = F.col("n") - F.size("held")
     prefix = F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1
-    index = stored(ordered.filter(prefix > lone).select(
-        "node", "n", (F.col("uses") / F.col("n")).alias("wealth"), lone.alias("lone"),
+    return (ordered.filter(prefix > lone).select(
+        *keys, (F.col("uses") / F.col("n")).alias("wealth"), lone.alias("lone"),
         F.posexplode(F.slice("held", F.lit(1), prefix - lone)).alias("place", "held"))
-        .select("node", "n", "wealth", F.col("held.token").alias("token"), (F.col("lone") + F.col("place")).alias("at")),
-        "index")
+        .select(*keys, "wealth", F.col("held.token").alias("token"), (F.col("lone") + F.col("place")).alias("at")))
+
+
+def groups(sets: DataFrame, percent: int) -> DataFrame:
+    """Link distinct stored sets (node, n, tokens) of similarity percent / 100: (node, root) of linked ones."""
+    index = stored(prefix_index(sets, percent), "index")
     hubs = (index.groupBy("token").agg(F.max(F.struct("wealth", "node", "n", "at")).alias("hub"), F.count("*").alias("uses"))
             .filter("uses > 1").select("token", "hub"))
     near = (index.join(hubs, "token").filter(F.col("node") != F.col("hub.node"))
-            .filter(_reach(percent, F.col("n"), F.col("at"), F.col("hub.n"), F.col("hub.at")))
+            .filter(reach(percent, F.col("n"), F.col("at"), F.col("hub.n"), F.col("hub.at")))
             .select(*_pair("node", "hub.node")).distinct())
-    first = stored(components(_verified(near, sets, percent)), "groups")
+    first = stored(components(verified(near, sets, percent)), "groups")
 
     named = index.join(first, "node", "left").select("node", "n", "token", "at", F.coalesce("root", "node").alias("root"))
     split = named.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
@@ -181,9 +206,9 @@ def groups(sets: DataFrame, percent: int) -> DataFrame:
     front = named.filter((100 + percent) * (F.col("n") - F.col("at")) >= 2 * percent * F.col("n"))
     other = named.select("token", *(F.col(c).alias(f"o_{c}") for c in ("node", "n", "at", "root")))
     rest = (front.join(other, "token").filter("root != o_root and (n < o_n or n = o_n and node < o_node)")
-            .filter(_reach(percent, F.col("n"), F.col("at"), F.col("o_n"), F.col("o_at")))
+            .filter(reach(percent, F.col("n"), F.col("at"), F.col("o_n"), F.col("o_at")))
             .select(*_pair("node", "o_node")).distinct())
-    late = _verified(rest, sets, percent)
+    late = verified(rest, sets, percent)
     for side in ("a", "b"):
         late = late.join(first.select(F.col("node").alias(side), "root"), side, "left").withColumn(
             side, F.coalesce("root", side)).drop("root")

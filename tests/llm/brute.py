@@ -28,6 +28,21 @@ def contaminated(texts, items, window=10):
     return out
 
 
+def without_repeated_lines(texts, size=5):
+    """Texts without the lines whose shingle sets have a Jaccard similarity of 0.8 or more with an earlier line's."""
+    earlier, out = [], []
+    for text in texts:
+        kept = []
+        for line in text.split("\n") if text is not None else []:
+            found = re.findall(r"[^\x20\x09-\x0D]+", line.translate(LOWER))
+            tokens = {tuple(found[i:i + size]) for i in range(max(1, len(found) - size + 1))} if found else set()
+            if not any(5 * len(tokens & e) >= 4 * len(tokens | e) for e in earlier if tokens):
+                kept.append(line)
+            earlier.append(tokens)
+        out.append(None if text is None else "\n".join(kept))
+    return out
+
+
 def luhn(number):
     digits = [int(c) for c in number if c.isdigit()][::-1]
     return sum(digits[0::2] + [d * 2 - 9 * (d > 4) for d in digits[1::2]]) % 10 == 0

@@ -97,6 +97,24 @@ def test_rows_with_null_or_repeated_ids_keep_their_own_lines(spark):
         rows[0], (None, f"{own} b", 3, 4), (7, "x", 5, 6), rows[3]}
 
 
+def test_repeated_lines_equal_a_loop_over_all_earlier_lines(spark):
+    rng = random.Random(11)
+    lines = [sentence(rng, n) for n in (3, 8, 9, 14, 20, 34, 60, 200)]
+    for _ in range(150):
+        line = rng.choice(lines).split()
+        at = rng.choice([0, len(line) - 1, rng.randrange(len(line))])
+        line[at:at + rng.randrange(2)] = [f"w{rng.randrange(400)}"] * rng.randrange(1, 3)
+        lines.append(" ".join(line))
+    # Only the first and third are alike, and the second and third: the second stays.
+    chain = [f"c{i}" for i in range(30)]
+    lines += [" ".join(chain[:25]), " ".join(chain[4:29]), " ".join(chain[2:27]), "", " \t", "Two  words", "two words"]
+    texts = ["\n".join(lines[i:i + 7]) for i in range(0, len(lines), 7)] + [None, ""]
+    got = {r.doc_id: r for r in line_dedup.without_repeated_lines(frame(spark, texts)).collect()}
+    want = brute.without_repeated_lines(texts)
+    assert [got[i].text for i in range(len(texts))] == want
+    assert chain[4] + " " + chain[5] in " ".join(t or "" for t in want)
+
+
 def test_benchmark_windows_equal_a_scan(spark, texts):
     rng = random.Random(5)
     items = [(i, sentence(rng, n)) for i, n in enumerate((30, 12, 10, 3, 1))] + [(8, ""), (9, None), (10, "Zwölf, Äpfel!")]
