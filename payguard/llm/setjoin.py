@@ -177,8 +177,8 @@ def prefix_index(sets: DataFrame, percent: int, *also: str) -> DataFrame:
     """
     keys = ["node", "n", *also]
     tokens = sets.select(*keys, F.explode("tokens").alias("token"))
-    common = tokens.groupBy("token").agg(F.count("*").alias("uses")).filter("uses > 1")
-    ordered = (tokens.join(common, "token").groupBy(*keys)
+    common = stored(tokens.groupBy("token").agg(F.count("*").alias("uses")).filter("uses > 1"), "common")
+    ordered = (tokens.join(narrow_side(common), "token").groupBy(*keys)
                .agg(F.sort_array(F.collect_list(F.struct("uses", "token"))).alias("held"), F.sum("uses").alias("uses"))
                .filter(100 * F.size("held") >= percent * F.col("n")))
     lone = F.col("n") - F.size("held")
