@@ -11,6 +11,8 @@ from payguard.sources.tables import read_table
 
 #: Characters before a span in which a context word raises its score.
 CONTEXT_CHARS = 40
+#: Matches whose spans are gathered in one array before the arrays are joined, so that time grows with their number.
+BLOCK_MATCHES = 256
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 
 #: Length of a bank account number (IBAN) by country code.
@@ -89,9 +91,20 @@ def _spans(text: Column, kind: Kind) -> Column:
         kept = pair["match"].isNotNull() & kind.confirmed(pair["match"])
         return F.struct(end.alias("at"), F.when(kept, F.concat(acc["spans"], found.cast(span))).otherwise(acc["spans"]).alias("spans"))
 
+    def shift(spans: Column, by: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), (s["start"] + by).alias("start"), (s["end"] + by).alias("end"),
+                                                     s["score"].alias("score")))
+
+    def joined(pairs: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / BLOCK_MATCHES).cast("int")), lambda b: F.aggregate(
+            F.slice(pairs, b * BLOCK_MATCHES + 1, F.lit(BLOCK_MATCHES)), F.struct(F.lit(0).alias("at"), none.alias("spans")), add))
+        return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans")), lambda acc, block: F.struct(
+            (acc["at"] + block["at"]).alias("at"), F.concat(acc["spans"], F.array(shift(block["spans"], acc["at"]))).alias("spans")),
+            lambda acc: F.flatten(acc["spans"]))
+
     none = F.array().cast(span)
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add,
-                                                   lambda acc: acc["spans"])).otherwise(none)
+    # The outer array of one element lets all blocks share one search through the text.
+    return F.when(F.size(matches) > 0, F.transform(F.array(pairs), joined)[0]).otherwise(none)
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

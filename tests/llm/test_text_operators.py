@@ -160,3 +160,11 @@ def test_url_rules_equal_a_scan(spark):
         rule, verdict = brute.site_rule(url, url_filter.SITE_RULES)
         assert (got[i].host, got[i].path, got[i].rule) == (*brute.address(url), rule)
         assert got[i].verdict == (verdict or ("block" if i == 10 else "allow"))
+
+
+def test_many_addresses_in_one_text(spark):
+    # Addresses made up for this test.
+    text = " ".join(f"user{i}@example.org, 10.0.{i % 300}.1;" for i in range(1500))
+    found = personal_data.personal_data(frame(spark, [text, None])).orderBy("doc_id").collect()
+    assert [f"{s.kind}:{s.start}:{s.end}" for s in found[0].found] == brute.personal(text)
+    assert found[1].found == []
