@@ -26,7 +26,7 @@ GENERATIONS = 3
 STATE = "team long, island int, counts binary, bins binary, used long"
 
 
-def pieces(docs: DataFrame, vocabulary: tuple[dict[bytes, int], dict[str, int]], size: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
+def pieces(docs: DataFrame, vocabulary: tuple[dict[bytes, int], dict[str, int], str], size: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Token pieces of every document: only its first may be shorter than `size` if it is cut."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -181,7 +181,9 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_
     part = part.withColumn("team", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(teams)))
     uses = part.groupBy("team", "length").agg(F.count("*").alias("uses"))
     nth = F.row_number().over(Window.partitionBy("team", "length").orderBy("doc_id", "piece")).cast("long")
-    packed = part.withColumn("nth", nth).join(assignment(uses, size), ["team", "length", "nth"])
+    # One row for every piece, so it is never sent to all executors.
+    places = stored(assignment(uses, size), "places")
+    packed = part.withColumn("nth", nth).join(places.hint("merge"), ["team", "length", "nth"])
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     whole = cut.filter(F.col("length") == size).withColumn("sequence_id", 2 * F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
     return packed.withColumn("sequence_id", 2 * (F.col("team") * (4 * GROUP_PIECES) + F.col("bin")) + 1).select(*columns).unionByName(

@@ -76,6 +76,8 @@ def test_vocabulary_file_gives_the_tokenizers_ids():
     for _ in range(300):
         text = "".join(rng.choice([*"ab'sé1 .\n\t\u00a0日", "<|endoftext|>", "<|end"]) for _ in range(rng.randrange(30)))
         assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    for text in ("a" + " " * 1_000_000 + "b", "\n" * 1_000_000):
+        assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_files_inherit_the_nearest_licence(spark):
