@@ -124,7 +124,9 @@ def file_licences(files: DataFrame, templates: DataFrame, id_col: str = "file_id
              .select("id", "path", F.inline(windows)))
     found = stored(found, "notices")
     window = ["before", "after", "notice"]
-    matches = stored(_matches(found.select(*window).distinct(), passages), "matches")
+    # Notices are small but are compared with many templates: a fixed number of parts keeps them apart.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    matches = stored(_matches(found.select(*window).distinct().repartition(tasks, "notice"), passages), "matches")
     own = stored(found.join(narrow_side(matches), window).groupBy("id", "path", "at", "licence").agg(F.max("similarity").alias("similarity"))
                  .groupBy("id", "path", "licence").agg(F.round(F.sum("similarity"), 6).alias("sum"), F.max("similarity").alias("similarity"))
                  .groupBy("id", "path").agg(F.min(F.struct((-F.col("sum")).alias("order"), "licence", "similarity")).alias("own"))
