@@ -86,7 +86,7 @@ def quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, confident:
         return docs.select("doc_id", held_out, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
     part = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
-    drawn = docs.filter((F.pmod(F.xxhash64("doc_id", F.lit("pool")), F.lit(1_000_000)) < int(part * 1_000_000)) & (fold(F.col("doc_id")) > 0))
+    drawn = docs.filter((F.pmod(F.xxhash64("doc_id", F.lit("pool")), F.lit(1_000_000)) < int(part * 1_000_000)) & fold(F.col("doc_id")).between(1, 3))
     pool = stored(_views(drawn, "doc_id long"), "pool")
     lessons = {view: train for view in VIEWS}
     for turn in range(rounds + 1):
