@@ -42,22 +42,26 @@ def in_ranges(df: DataFrame, keys: Sequence[str], partitions: int | None = None)
 
 def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str],
                    values: Sequence[str], suffix: str = "_before",
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, highest: Sequence[str] = ()) -> DataFrame:
     """Add `<v><suffix>`: the sum of `v` over earlier rows (ascending `order`) of the same group.
 
-    Rows must be unique on groups + order (pre-aggregate ties first).  For a
-    descending order pass a negated column.
+    Columns in `highest` get their largest earlier value instead, null without one.  Rows must be
+    unique on groups + order (pre-aggregate ties first).  For a descending order pass a negated column.
     """
     g, o = list(groups), list(order)
     b = in_ranges(df, g + o, partitions)
     within = Window.partitionBy(_BUCKET, *g).orderBy(*o).rowsBetween(Window.unboundedPreceding, -1)
-    local = b.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_loc_{v}") for v in values])
-    per_range = b.groupBy(_BUCKET, *g).agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
+    local = b.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_loc_{v}") for v in values],
+                     *[F.max(v).over(within).alias(f"_loc_{v}") for v in highest])
+    per_range = b.groupBy(_BUCKET, *g).agg(*[F.sum(v).alias(f"_tot_{v}") for v in values],
+                                           *[F.max(v).alias(f"_tot_{v}") for v in highest])
     earlier = Window.partitionBy(*g).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(_BUCKET, *g, *[F.coalesce(F.sum(f"_tot_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}")
-                                                for v in values])
+                                                for v in values],
+                               *[F.max(f"_tot_{v}").over(earlier).alias(f"_off_{v}") for v in highest])
     out = join_on_keys(local, offsets, [_BUCKET, *g])
-    return out.select(*df.columns, *[(F.col(f"_loc_{v}") + F.col(f"_off_{v}")).alias(f"{v}{suffix}") for v in values])
+    return out.select(*df.columns, *[(F.col(f"_loc_{v}") + F.col(f"_off_{v}")).alias(f"{v}{suffix}") for v in values],
+                      *[F.greatest(f"_loc_{v}", f"_off_{v}").alias(f"{v}{suffix}") for v in highest])
 
 
 def global_positions(df: DataFrame, order: Sequence[str], name: str = "position",

@@ -7,13 +7,18 @@ and the transaction id, so a row's fate does not depend on partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payguard.functions.ordering import global_positions
+from payguard.functions.columns import null_ratio
+from payguard.functions.ordering import global_positions, running_totals
+from payguard.session import materialize
 
 ID, LABEL, TIME = "TransactionID", "isFraud", "TransactionDT"
 ENTITY_PARTS = ["card1", "card2", "addr1", "DeviceInfo"]
+DAY_SECONDS = 86_400
 _UNIT = float(1 << 53)
 
 
@@ -54,6 +59,30 @@ def with_features(df: DataFrame) -> DataFrame:
     return df.select("*", *transaction_features(df), entity_key(df).alias("entity_key"))
 
 
+def card_history(txns: DataFrame) -> DataFrame:
+    """What each card did in the seconds before each of its transactions.
+
+    Running totals per card are taken at every second with a transaction and a day before it, in key
+    ranges, so a card with many rows is spread over many tasks.  Rows without a card or a time have no
+    history and belong to none.
+    """
+    paid = F.when(~F.isnan("TransactionAmt"), F.col("TransactionAmt"))
+    points = F.array(F.struct(F.col(TIME).alias(TIME), F.lit(1).alias("n"), paid.alias("paid"), F.col(TIME).alias("last")),
+                     F.struct((F.col(TIME) - DAY_SECONDS).alias(TIME), F.lit(0).alias("n"), F.lit(None).cast("double").alias("paid"),
+                              F.lit(None).cast("long").alias("last")))
+    seconds = txns.where(F.col("card1").isNotNull() & F.col(TIME).isNotNull()).select("card1", F.explode(points).alias("p")) \
+        .groupBy("card1", f"p.{TIME}").agg(F.sum("p.n").alias("n"), F.count("p.paid").alias("priced"),
+                                           F.coalesce(F.sum("p.paid"), F.lit(0.0)).alias("paid"), F.max("p.last").alias("last"))
+    before = materialize(running_totals(seconds, ["card1"], [TIME], ["n", "priced", "paid"], highest=["last"])
+                         .select("card1", TIME, "n_before", "priced_before", "paid_before", "last_before"))
+    day_ago = before.select("card1", (F.col(TIME) + DAY_SECONDS).alias(TIME), F.col("n_before").alias("older"))
+    rows = txns.select(ID, "card1", TIME).join(before, ["card1", TIME], "left").join(day_ago, ["card1", TIME], "left")
+    n = F.coalesce("n_before", F.lit(0))
+    return rows.select(ID, n.cast("long").alias("n_before"), (n - F.coalesce("older", F.lit(0))).cast("long").alias("n_day_before"),
+                       null_ratio("paid_before", "priced_before").alias("mean_amount_before"),
+                       (F.col(TIME) - F.col("last_before")).alias("seconds_since_last"))
+
+
 def temporal_split(df: DataFrame, train_ratio: float = 0.7, val_ratio: float | None = 0.15) -> DataFrame:
     """Add `position` in (TransactionDT, TransactionID) order and `split`.
 
@@ -116,16 +145,16 @@ def class_resample(df: DataFrame, target_rows: int, ratio: float | None = None,
     return parts.orderBy(order, "_c", "_draw").drop("_draw", "_c")
 
 
-def align_events(events: DataFrame, model_columns: list[str]) -> DataFrame:
+def align_events(events: DataFrame, model_columns: list[str], keep: Sequence[str] = ()) -> DataFrame:
     """Parsed payment events as model rows: known fields filled, other model columns null.
 
     Derived features use the same expressions as training, so scoring and
-    training share one feature path.
+    training share one feature path.  Event columns in `keep` stay as they are.
     """
     filled = {"TransactionAmt": F.col("amount").cast("double"), "TransactionDT": F.col("transaction_dt").cast("long"),
               "ProductCD": F.col("ProductCD"), "card1": F.col("card1").cast("int"),
               "addr1": F.col("addr1").cast("double"), "DeviceInfo": F.col("device_info")}
     cols = [filled.get(c, F.lit(None)).alias(c) for c in model_columns if c not in
             ("hour", "day", "week", "log_amount", "entity_key")]
-    base = events.select("request_id", *cols)
+    base = events.select("request_id", *keep, *cols)
     return base.select("*", *transaction_features(base), entity_key(base).alias("entity_key"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payguard.functions.columns import (PAYMENT_TYPES, count_if, md5_bucket, period_columns,
+from payguard.functions.columns import (PAYMENT_TYPES, count_if, md5_bucket, period_columns, period_index,
                                         region_of_bucket, safe_ratio, step_date, sum0)
 from payguard.functions.ordering import running_totals
 from payguard.session import materialize
@@ -162,17 +162,38 @@ def canonical_segment(raw: str = "segment"):
     return expr.otherwise(tidy)
 
 
-def credit_rollup(loans: DataFrame) -> DataFrame:
-    """Monthly credit mart per (year, month, segment, region) from loan snapshots."""
+def _loan_months(loans: DataFrame) -> DataFrame:
+    """Loan snapshots, copies once, with their period, canonical segment and balance."""
     snaps = loans.dropDuplicates(["loan_id", "snapshot_month"])
     balance = F.coalesce(F.col("outstanding_balance"), F.col("credit_limit") * 0.6)
-    rows = snaps.select(
-        *period_columns(F.col("snapshot_month")),
+    return snaps.select(
+        "loan_id", *period_columns(F.col("snapshot_month")),
         canonical_segment().alias("segment"),
         F.coalesce(F.col("region"), F.lit("Unknown")).alias("region"),
         "borrower_id", "credit_limit", "interest_rate", "default_probability", "days_past_due",
         balance.alias("balance"))
-    agg = rows.groupBy("year", "month", "segment", "region").agg(
+
+
+def loan_migration(loans: DataFrame) -> DataFrame:
+    """Loans and balance that moved from one overdue band to another, per starting month and segment.
+
+    A loan without a snapshot in the next month has closed.  The latest month starts no move.
+    """
+    band = F.when(F.col("days_past_due") > 90, "overdue_90").when(F.col("days_past_due") > 30, "overdue_30").otherwise("current")
+    rows = _loan_months(loans).select("loan_id", "year", "month", "segment", "balance", period_index().alias("period"), band.alias("from_band"))
+    latest = rows.agg(F.max("period")).first()[0]
+    # A loan has one row a month, so its window stays small.
+    later = F.lead(F.struct("period", "from_band")).over(Window.partitionBy("loan_id").orderBy("period"))
+    moves = rows.withColumn("later", later).where(F.col("period") < F.lit(latest)).withColumn(
+        "to_band", F.when(F.col("later.period") == F.col("period") + 1, F.col("later.from_band")).otherwise("closed"))
+    group = ["year", "month", "segment", "from_band"]
+    out = moves.groupBy(*group, "to_band").agg(F.count(F.lit(1)).alias("loans"), sum0("balance").alias("balance"))
+    return out.withColumn("share", safe_ratio("balance", F.sum("balance").over(Window.partitionBy(*group))))
+
+
+def credit_rollup(loans: DataFrame) -> DataFrame:
+    """Monthly credit mart per (year, month, segment, region) from loan snapshots."""
+    agg = _loan_months(loans).groupBy("year", "month", "segment", "region").agg(
         F.countDistinct("borrower_id").alias("total_users"),
         F.avg("credit_limit").alias("credit_limit"),
         F.avg("interest_rate").alias("interest_rate"),

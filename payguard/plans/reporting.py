@@ -120,6 +120,11 @@ def credit_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return _upserted(spark, base_dir, "credit_rollup", marts.credit_rollup(loans(spark, base_dir)))
 
 
+def loan_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves of loans between overdue bands from month to month, by segment."""
+    return marts.loan_migration(loans(spark, base_dir))
+
+
 def account_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly activity profile and risk band per paying account."""
     return _upserted(spark, base_dir, "account_profile", marts.account_profile(wallet(spark, base_dir)))

@@ -8,8 +8,9 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payguard.functions.columns import fallback_score, period_columns
 from payguard.functions.ordering import exact_quantiles
-from payguard.operators import blocklist, models, period_store, review, saved_models
+from payguard.operators import blocklist, drift, explanations, models, period_store, review, saved_models
 from payguard.operators import features as feat
 from payguard.operators.decisions import zone_decisions
 from payguard.operators.upsert import exists, publish
@@ -89,6 +90,11 @@ def entity_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.select("TransactionID", feat.entity_key(m).alias("entity_key"))
 
 
+def card_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Earlier transactions, spending and pause of the card behind each transaction; no row sees its future."""
+    return feat.card_history(read_table(spark, base_dir, "card_txns", ["TransactionID", "card1", "TransactionDT", "TransactionAmt"]))
+
+
 def temporal_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train / validation / test split by time (70 / 15 / 15)."""
     return feat.temporal_split(card_txns(spark, base_dir).select("TransactionID", "TransactionDT")) \
@@ -176,6 +182,17 @@ def feature_align(spark: SparkSession, base_dir: str) -> DataFrame:
         "hour", "day", "week", "log_amount", "entity_key")
 
 
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly drift of live payments from the training split, to see when the fraud model needs retraining."""
+    numbers, texts = ["TransactionAmt", "card1", "addr1", "hour"], ["ProductCD", "DeviceInfo"]
+    train = split_master(spark, base_dir).where("split = 'train'")
+    base = train.select("TransactionAmt", "card1", "addr1", *texts, feat.transaction_features(train)[0])
+    events = payloads.ingest_events(decisions.requests(spark, base_dir))
+    aligned = feat.align_events(events, ["TransactionAmt", "TransactionDT", "card1", "addr1", *texts], keep=["received_at"])
+    live = aligned.select(*numbers, *texts, *period_columns(F.col("received_at")))
+    return drift.feature_drift(base, live, numbers, texts, ["year", "month"])
+
+
 def model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored master rows with their split, derived time and amount features and the entity key."""
     return materialize(feat.with_features(split_master(spark, base_dir)))
@@ -311,6 +328,29 @@ def champion_registry(spark: SparkSession, base_dir: str, runs: tuple[str, ...]
         "version", "run_at", "n_feedback", "merged", "f1", "recall", "precision", "pr_auc", "fpr", "promoted", "is_champion")
 
 
+def _new_registry(spark: SparkSession, base_dir: str, params: models.CandidateParams) -> str:
+    root = work_folder(spark, "fraud-model")
+    train_fraud_model(spark, base_dir, params, root)
+    return root
+
+
+def score_explanation(spark: SparkSession, base_dir: str, registry: str | None = None,
+                      params: models.CandidateParams = models.CandidateParams()) -> DataFrame:
+    """What each request field added to or took from the fraud score of every ingest event.
+
+    Scores are those of `model_decisions` with the same `registry`; one without a model explains the fallback.
+    """
+    registry = registry or _new_registry(spark, base_dir, params)
+    holder = saved_models.champion(spark, registry)
+    model = saved_models.load_model(spark, holder.model_path) if holder else None
+
+    def score(events: DataFrame) -> DataFrame:
+        if model is None:
+            return events.select("request_id", fallback_score("amount").alias("fraud_score"))
+        return saved_models.fraud_scores(model, feat.align_events(events, model.encoding.columns), "request_id")
+    return explanations.explain_scores(payloads.ingest_events(decisions.requests(spark, base_dir)), score)
+
+
 def model_decisions(spark: SparkSession, base_dir: str, registry: str | None = None,
                     params: models.CandidateParams = models.CandidateParams()) -> DataFrame:
     """Decide every ingest event with the score of the registry's champion instead of the amount fallback.
@@ -318,9 +358,7 @@ def model_decisions(spark: SparkSession, base_dir: str, registry: str | None = N
     Without a `registry` a model is trained into a new one first; a registry that holds no model leaves
     the fallback in place.
     """
-    if registry is None:
-        registry = work_folder(spark, "fraud-model")
-        train_fraud_model(spark, base_dir, params, registry)
+    registry = registry or _new_registry(spark, base_dir, params)
     events, holder = payloads.ingest_events(decisions.requests(spark, base_dir)), saved_models.champion(spark, registry)
     if holder:
         model = saved_models.load_model(spark, holder.model_path)

@@ -47,6 +47,15 @@ def test_decisions_follow_the_saved_model_and_equal_bodies_score_equally(spark,
     assert got.groupBy("body").agg(F.countDistinct("fraud_score").alias("n")).where("n > 1").isEmpty()
 
 
+def test_contributions_explain_the_score_that_decides(spark, sf0001, trained):
+    root, _ = trained
+    got = training.score_explanation(spark, sf0001, root)
+    decided = training.model_decisions(spark, sf0001, root).select("request_id", F.col("fraud_score").alias("decided"))
+    per_event = got.groupBy("request_id").agg(F.count("*").alias("n"), F.sum("contribution").alias("sum"), F.first("fraud_score").alias("score"),
+                                              F.first("base_score").alias("base")).join(decided, "request_id", "full")
+    assert per_event.where("n = 6 and abs(score - base - sum) < 1e-6 and score = decided").count() == decided.count() == per_event.count()
+
+
 def test_without_a_saved_model_the_fallback_decides(spark, sf0001):
     empty = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/registry"
     got = training.model_decisions(spark, sf0001, empty)
