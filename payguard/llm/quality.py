@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payguard.llm.labelled import SAMPLE_ROWS, calibration, fold, labelled_sample, probability
+from payguard.llm.labelled import calibration, fold, labelled_sample, probability
 from payguard.llm.storage import stored
 from payguard.sources.tables import read_table
 
@@ -70,9 +70,9 @@ def _logit(p: Column | float) -> Column:
 def quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, confident: float = CONFIDENT) -> DataFrame:
     """Quality of every whole text: doc_id, held_out, score (0 to 1), predicted (1 from score 0.5 on).
 
-    Fits on at most about 20,000 rows of `labels` (doc_id, quality) outside the held-out fold and as
-    many unlabelled documents.  In each round every view labels the documents it is sure of for the
-    other.  The views are calibrated on a fold that neither learnt from and combined as independent
+    Fits on at most about 20,000 rows of `labels` (doc_id, quality) outside the held-out fold.  In each
+    round every view judges all documents outside the held-out and calibration folds, and those it is
+    sure of become lessons for the other.  The views are calibrated on a fold that neither learnt from and combined as independent
     evidence, so a view that knows little changes little.  Null texts, languages and sources are
     valid input.  Without examples of both classes every score is the share of class 1.
     """
@@ -85,9 +85,8 @@ def quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, confident:
         score = F.lit(share)
         return docs.select("doc_id", held_out, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
-    part = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
-    drawn = docs.filter((F.pmod(F.xxhash64("doc_id", F.lit("pool")), F.lit(1_000_000)) < int(part * 1_000_000)) & fold(F.col("doc_id")).between(1, 3))
-    pool = stored(_views(drawn, "doc_id long"), "pool")
+    everything = stored(_views(docs, "doc_id long"), "views")
+    pool = everything.filter(fold(F.col("doc_id")).between(1, 3))
     lessons = {view: train for view in VIEWS}
     for turn in range(rounds + 1):
         models = {view: RandomForestClassifier(labelCol="target", featuresCol=view, numTrees=20, maxDepth=6, seed=1,
@@ -98,8 +97,7 @@ def quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, confident:
                 sure = probability(models[view], pool, "p").filter((F.col("p") < confident) | (F.col("p") > 1 - confident))
                 lessons[other] = train.unionByName(sure.select(F.round("p").alias("target"), *VIEWS))
 
-    scored = _views(docs, "doc_id long")
-    logits = []
+    scored, logits = everything, []
     for view in VIEWS:
         curve = calibration(probability(models[view], rest, f"{view}_raw"), f"{view}_raw")
         scored = curve.transform(probability(models[view], scored, f"{view}_raw"))
