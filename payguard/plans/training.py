@@ -17,6 +17,7 @@ from payguard.operators.upsert import exists, publish
 from payguard.plans import decisions
 from payguard.session import materialize, shared_folder, work_folder
 from payguard.sources import payloads
+from payguard.sources.csv_tables import write_csv
 from payguard.sources.tables import read_table, table_path
 
 SAMPLE_COLUMNS = ["TransactionID", "isFraud", "TransactionDT", "TransactionAmt"]
@@ -220,7 +221,7 @@ def _train(spark: SparkSession, base_dir: str, master: DataFrame, params: models
     metrics = materialize(models.evaluate_predictions(pred))
     flags = models.model_comparison(metrics).select("model_name", "is_champion")
     best = flags.where("is_champion").first().model_name
-    pred.where(F.col("model_name") == best).drop("model_name").write.partitionBy("split").option("header", True).csv(f"{run}/predictions")
+    write_csv(pred.where(F.col("model_name") == best).drop("model_name"), f"{run}/predictions", ["split"])
     metrics.write.json(f"{run}/report/metrics")
     encoded.groupBy("split", "isFraud").count().write.json(f"{run}/report/class_counts")
     path = saved_models.save_model(saved_models.SavedModel(best, enc, fitted[best]), root)
