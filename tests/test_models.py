@@ -26,6 +26,17 @@ def test_candidates_predict_probabilities_for_every_row(spark, sf0001, fitted):
     assert pred.groupBy("model_name").count().count() == 4
 
 
+def test_fits_and_predictions_use_every_core(spark, fitted, monkeypatch):
+    fits, encoded, enc = fitted
+    one_task, tasks = encoded.coalesce(1), []
+    fit = models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda pipe, rows: tasks.append(rows.rdd.getNumPartitions()) or fit(pipe, rows))
+    models.fit_candidates(one_task, enc.columns, SMALL)
+    assert len(tasks) == 4 and min(tasks) >= spark.sparkContext.defaultParallelism > 1
+    scored = models.predict({"tree": fits["tree"]}, one_task)
+    assert scored.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_saved_model_reloads_and_scores_identically(spark, fitted):
     fits, encoded, _ = fitted
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
