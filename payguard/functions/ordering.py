@@ -81,6 +81,28 @@ def global_positions(df: DataFrame, order: Sequence[str], name: str = "position"
     return out.select(*df.columns, (F.col("_off") + F.col("_local")).cast("long").alias(name))
 
 
+def percent_ranks(df: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add `name`: the share of the group's other rows with a smaller `value` (0 for a single row), nulls first.
+
+    Rows are moved into key ranges and numbered there in order, then equal values meet to share the first number.
+    What came before a range is a small table.
+    """
+    keys = [*groups, value]
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The high bits of a row's number are its range, so numbers rise within a range only.
+    numbered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
+    b = materialize(numbered.withColumn("_first", F.min("_at").over(Window.partitionBy(*keys))).drop("_at")
+                    .withColumn(_BUCKET, F.shiftright("_first", 33)))
+    ranges = b.groupBy(_BUCKET, *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_first").alias("_start"))
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(*[F.col(k).alias(k) for k in (_BUCKET, *groups)], "_start", F.sum("_n").over(group).alias("_all"),
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    smaller = F.col("_off") + F.col("_first") - F.col("_start")
+    return join_on_keys(b, F.broadcast(ranges), [_BUCKET, *groups]).select(
+        *df.columns, F.when(F.col("_all") <= 1, F.lit(0.0)).otherwise(smaller / (F.col("_all") - 1)).alias(name))
+
+
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "median",
                  partitions: int | None = None) -> DataFrame:
     """Exact median of `value` per group (mean of the two middle values for an even count).

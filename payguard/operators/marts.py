@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from payguard.functions.columns import (PAYMENT_TYPES, count_if, md5_bucket, period_columns, period_index,
                                         region_of_bucket, safe_ratio, step_date, sum0)
-from payguard.functions.ordering import running_totals
-from payguard.session import materialize
+from payguard.functions.ordering import percent_ranks
 
 PAYMENT_KEY = ["year", "month", "transaction_type", "region"]
 
@@ -69,33 +68,23 @@ def account_profile(wallet: DataFrame) -> DataFrame:
     """Monthly activity profile per paying account.
 
     anomaly_score is the percent rank of monthly volume within the period,
-    computed from running counts over distinct volumes so a busy month is
-    spread over many tasks.
+    computed in ranges of volumes so a busy month is spread over many tasks.
     """
     pay = ledger_payments(wallet, drop_null_amount=True)
-    # Exact decimal sums: the volume is a join key below, so it must not
-    # depend on the order in which partial sums arrive.
-    daily = pay.groupBy("year", "month", "nameOrig", "pay_date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("decimal(38,6)")).alias("amt"))
-    acct = daily.groupBy("year", "month", "nameOrig").agg(
-        F.sum("n").alias("txn_count"), F.count(F.lit(1)).alias("active_days"), F.sum("amt").alias("amt"))
+    # Active days are bits of one number, so an account's month is moved and summed once.
+    # Exact decimal sums: equal volumes must not depend on the order in which partial sums arrive.
+    acct = pay.groupBy("year", "month", "nameOrig").agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1, day(pay_date) - 1)"))).cast("long").alias("active_days"),
+        F.sum(F.col("amount").cast("decimal(38,6)")).alias("amt"))
     acct = acct.select(
         "year", "month", "nameOrig", "txn_count",
         F.floor(F.col("txn_count") / F.col("active_days")).cast("long").alias("daily_txn_count"),
         (F.col("amt") / F.col("active_days")).cast("double").alias("daily_txn_amount"),
         (F.col("amt") * 30 / F.col("active_days")).cast("double").alias("monthly_volume"),
     )
-    # The account-month table is read three times below (ranking sample, counts,
-    # final join); write it once instead of re-aggregating the ledger each time.
-    acct = acct.transform(materialize)
-    levels = acct.groupBy("year", "month", "monthly_volume").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_totals(levels, ["year", "month"], ["monthly_volume"], ["_c"])
-    sizes = levels.groupBy("year", "month").agg(F.sum("_c").alias("_n"))
-    ranks = ranked.join(sizes, ["year", "month"]).select(
-        "year", "month", "monthly_volume",
-        F.when(F.col("_n") <= 1, F.lit(0.0))
-         .otherwise(F.col("_c_before") / (F.col("_n") - 1)).alias("anomaly_score"))
-    prof = acct.join(ranks, ["year", "month", "monthly_volume"], "inner")
+    prof = percent_ranks(acct, ["year", "month"], "monthly_volume", "anomaly_score") \
+        .where(F.col("year").isNotNull() & F.col("monthly_volume").isNotNull())
     merchant = F.col("nameOrig").startswith("M")
     revenue = F.col("monthly_volume") * F.when(merchant, F.lit(0.15)).otherwise(F.lit(0.02))
     return prof.select(

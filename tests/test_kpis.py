@@ -2,6 +2,7 @@ import bisect
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from payguard.functions.ordering import exact_quantiles, running_totals
@@ -134,3 +135,15 @@ def test_zone_distribution_without_events(spark):
     df = spark.createDataFrame([], "fraud_score double")
     got = {(r.zone, r["count"], r.pct) for r in zone_distribution(df).collect()}
     assert got == {("ALLOW", 0, 0.0), ("REVIEW", 0, 0.0), ("BLOCK", 0, 0.0)}
+
+
+def test_percent_ranks_keep_ties_and_need_no_join_on_values(spark):
+    from payguard.functions.ordering import percent_ranks
+    rows = [(g, v) for g in (None, "a", "b") for v in [5.0] * 40 + [1.0, None, 7.0, 7.0] + [float(i) for i in range(10, 60)]] + [("c", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    ranked = percent_ranks(df, ["g"], "v", "share")
+    want = df.withColumn("share", F.percent_rank().over(Window.partitionBy("g").orderBy("v")))
+    assert sorted(map(str, ranked.collect())) == sorted(map(str, want.collect()))
+    # Only the small table of ranges is joined.
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
