@@ -1,4 +1,5 @@
 import tempfile
+import threading
 
 import numpy as np
 import pytest
@@ -37,6 +38,13 @@ def test_fits_and_predictions_use_every_core(spark, fitted, monkeypatch):
     assert scored.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
 
 
+def test_candidates_are_fitted_at_the_same_time(fitted, monkeypatch):
+    _, encoded, enc = fitted
+    together, fit = threading.Barrier(4, timeout=60), models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda pipe, rows: together.wait() >= 0 and fit(pipe, rows))
+    assert list(models.fit_candidates(encoded, enc.columns, SMALL)) == models.CANDIDATES
+
+
 def test_saved_model_reloads_and_scores_identically(spark, fitted):
     fits, encoded, _ = fitted
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
