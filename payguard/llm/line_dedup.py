@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from payguard.llm import hashing
 from payguard.llm.setjoin import bucket_count, counted, packed, prefix_index, reach, verified
-from payguard.llm.storage import BROADCAST_ROWS, narrow_side, stored
+from payguard.llm.storage import BROADCAST_ROWS, narrow_side, stored, stored_from_texts
 from payguard.sources.tables import read_table
 
 SIMILARITY_PERCENT = 80
 #: Texts are cut together up to this many characters; a longer text is cut by itself.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 
 
 def line_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -137,13 +137,13 @@ def repeated_lines(texts: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     goes itself.  A line of fewer than five words is one shingle of all its words, so it is similar to
     its exact copies and to lines of that one shingle only; lines without words always stay.
     """
-    lines = stored(_lines(texts), "lines")
+    lines = stored_from_texts(_lines(texts), "lines")
     classes = stored(lines.groupBy("digest").agg(
         F.min(F.struct("row", "part")).alias("first"), F.count("*").alias("uses"), F.max("n").alias("n"),
         F.max("shared").alias("shared")).select("digest", "first.*", "uses", "n", "shared"), "classes")
     # A different set can be similar only if one more token keeps the similarity.
     near = classes.filter((100 * F.col("shared") >= percent * F.col("n")) & (100 * F.col("n") >= percent * (F.col("n") + 1)))
-    repeats = _repeats(stored(_sets(texts, near), "sets"), percent).select(F.col("node").alias("digest"), F.lit(True).alias("again"))
+    repeats = _repeats(stored_from_texts(_sets(texts, near), "sets"), percent).select(F.col("node").alias("digest"), F.lit(True).alias("again"))
     gone = stored(classes.join(repeats, "digest", "left").filter("again or uses > 1").select(
         "digest", F.when(F.col("again").isNull(), F.struct("row", "part")).alias("stays")), "gone")
     return (lines.join(narrow_side(gone), "digest").filter(~F.struct("row", "part").eqNullSafe(F.col("stays")))

@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from payguard.functions.graph import components
 from payguard.llm import hashing
-from payguard.llm.storage import narrow_side, stored
+from payguard.llm.storage import narrow_side, stored, stored_from_texts
 
 #: Splits a text into (part number, sorted distinct tokens); a document is one part, a line another.
 Splitter = Callable[[str | None], list[tuple[int, np.ndarray]]]
 
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 250_000
 BUCKET_TOKENS = 2_000_000
 #: Each word starts a shingle, and words have about this many bytes with the space.
 BYTES_PER_TOKEN = 6
@@ -221,12 +221,12 @@ def groups(sets: DataFrame, percent: int) -> DataFrame:
 def linked_parts(docs: DataFrame, split: Splitter, percent: int, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Every set of `docs` with `root`, shared by all sets that links connect; null where it has no partner."""
-    units = stored(census(docs, split, id_col, text_col), "census")
+    units = stored_from_texts(census(docs, split, id_col, text_col), "census")
     open_units = units.filter((F.col("n") > 0) & (100 * F.col("shared") >= percent * F.col("n")))
     classes = stored(open_units.groupBy(F.col("digest").alias("node")).agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "part")).alias("of"))
         .select("node", "of.doc_id", "of.part"), "classes")
-    sets = stored(_sets(docs, split, classes, id_col, text_col), "sets")
+    sets = stored_from_texts(_sets(docs, split, classes, id_col, text_col), "sets")
     roots = stored(groups(sets, percent), "roots")
     named = classes.select("node").join(roots, "node", "left").select(
         F.col("node").alias("digest"), F.coalesce("root", "node").alias("root"))

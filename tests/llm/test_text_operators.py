@@ -3,11 +3,13 @@
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from payguard.llm import decontamination, line_dedup, ngram_join, personal_data, url_filter
 from payguard.functions.graph import components
+from payguard.llm.storage import stored_from_texts
 from tests.llm import brute
 
 DOCS = "doc_id long, text string, root string, n int, words string"
@@ -168,3 +170,22 @@ def test_many_addresses_in_one_text(spark):
     found = personal_data.personal_data(frame(spark, [text, None])).orderBy("doc_id").collect()
     assert [f"{s.kind}:{s.start}:{s.end}" for s in found[0].found] == brute.personal(text)
     assert found[1].found == []
+
+
+def test_tasks_get_few_texts_at_a_time(spark):
+    """Long texts must not fill a worker's memory, whatever number of rows other tables use."""
+    seen = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(seen)
+
+    def sizes(frames):
+        for f in frames:
+            yield f.assign(n=len(f))[["n"]]
+    made = frame(spark, ["some words"] * 5_000).coalesce(1).mapInPandas(sizes, "n long")
+    assert stored_from_texts(made, "sizes").agg(F.max("n"), F.count("*")).first()[:] == (1_000, 5_000)
+    assert spark.conf.get(seen) == usual
+
+
+def test_line_sets_of_many_texts_stay_small():
+    """A worker holds the shingles of about a million characters, not of its whole input."""
+    frames = iter([pd.DataFrame({"row": range(300), "text": ["x" * 10_000] * 300})])
+    assert max(sum(map(len, texts)) for _, texts in line_dedup._chunks(frames)) <= 1_000_000
