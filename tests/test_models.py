@@ -55,6 +55,24 @@ def test_saved_model_reloads_and_scores_identically(spark, fitted):
     assert [r.fraud_probability for r in a] == [r.fraud_probability for r in b]
 
 
+def test_a_large_forest_grows_in_several_fits(spark, fitted, monkeypatch):
+    _, encoded, enc = fitted
+    sizes, fit = [], models.RandomForestClassifier.fit
+    monkeypatch.setattr(models.RandomForestClassifier, "fit", lambda forest, rows: sizes.append(forest.getNumTrees()) or fit(forest, rows))
+    params = models.CandidateParams(forest_trees=70, forest_depth=4)
+    model = models.fit_candidates(encoded, enc.columns, params, ["forest"])["forest"]
+    forest = model.stages[-1]
+    assert sum(sizes) == 70 and max(sizes) <= models.TREES_PER_FIT
+    assert len(forest.trees) == 70 and len({tree.toDebugString.split("\n", 1)[1] for tree in forest.trees}) > 60
+    assert forest.featureImportances.toArray().sum() == pytest.approx(1) and forest.getMaxDepth() == 4
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
+    model.write().save(path)
+    scores = [{r.TransactionID: r.fraud_probability for r in models.predict({"m": m}, encoded).collect()}
+              for m in (model, PipelineModel.load(path))]
+    assert scores[0] == scores[1] and len(set(scores[0].values())) > 10
+
+
 def test_model_comparison_picks_one_champion(spark, fitted):
     fits, encoded, _ = fitted
     cmp = models.model_comparison(models.evaluate_predictions(models.predict(fits, encoded))).collect()
