@@ -53,7 +53,8 @@ def packed(chunk: int, buckets: int, ids: Sequence, parts: Sequence[int], tokens
     first = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]]) if len(tokens) else np.empty(0, np.int64)
     count = np.diff(np.r_[first, len(tokens)])
     known = np.bincount(owner[np.repeat(count > 1, count)], minlength=len(sizes))
-    lone = np.where(count == 1, owner[first], -1).astype(np.int32)
+    # Two bytes name a set unless the chunk has very many; the highest number stands for several sets.
+    lone = np.where(count == 1, owner[first], -1).astype(np.uint16 if len(sizes) < 1 << 16 else np.uint32)
     tokens = tokens[first]
     bucket = ((tokens >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     cut = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(tokens) else first
@@ -77,12 +78,12 @@ def _shared(frame: pd.DataFrame) -> pd.DataFrame:
         hit = np.zeros(len(prints), dtype=bool)
         hit[order] = np.r_[same, False] | np.r_[False, same]
         at, rows = 0, []
-        for chunk, payload in zip(packed.chunk, packed.payload):
-            slots = np.frombuffer(payload, np.int32)
-            found = slots[hit[at:at + len(slots)] & (slots >= 0)]
+        for chunk, mine, payload in zip(packed.chunk, packed.prints, packed.payload):
+            slots = np.frombuffer(payload, np.uint16 if len(payload) < len(mine) else np.uint32)
+            found = slots[hit[at:at + len(slots)] & (slots != np.iinfo(slots.dtype).max)]
             at += len(slots)
             if len(found):
-                rows.append((chunk, found.tobytes(), True))
+                rows.append((chunk, found.astype(np.int32).tobytes(), True))
         out = pd.concat([out, pd.DataFrame(rows, columns=["chunk", "payload", "counts"])])
     return out
 
@@ -174,12 +175,14 @@ def prefix_index(sets: DataFrame, percent: int, *also: str) -> DataFrame:
     """The necessary prefix of each distinct stored set (node, n, tokens), rarest tokens first, with places `at`.
 
     Columns named in `also` are carried along.  `wealth` is the average use of the set's tokens.
+    Tokens travel with nothing but their node; its other columns are joined once per set.
     """
     keys = ["node", "n", *also]
-    tokens = sets.select(*keys, F.explode("tokens").alias("token"))
+    tokens = sets.select("node", F.explode("tokens").alias("token"))
     common = stored(tokens.groupBy("token").agg(F.count("*").alias("uses")).filter("uses > 1"), "common")
-    ordered = (tokens.join(narrow_side(common), "token").groupBy(*keys)
+    ordered = (tokens.join(narrow_side(common), "token").groupBy("node")
                .agg(F.sort_array(F.collect_list(F.struct("uses", "token"))).alias("held"), F.sum("uses").alias("uses"))
+               .join(narrow_side(sets.select(*keys)), "node")
                .filter(100 * F.size("held") >= percent * F.col("n")))
     lone = F.col("n") - F.size("held")
     prefix = F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1
