@@ -21,7 +21,11 @@ from payguard.sources.tables import read_table
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Stored `docs` with a unique `_row`, since ids may be null or repeat."""
+    """Stored `docs` with a unique `_row`: the id, or a number in a new copy if ids are null or repeat."""
+    if docs.schema["doc_id"].dataType.typeName() in ("integer", "long"):
+        ids = docs.agg(F.count("*").alias("rows"), F.countDistinct("doc_id").alias("ids")).first()
+        if ids.rows == ids.ids:
+            return docs.withColumn("_row", F.col("doc_id").cast("long"))
     return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
 
 
