@@ -48,7 +48,7 @@ def packed(chunk: int, buckets: int, ids: Sequence, parts: Sequence[int], tokens
 
     `tokens` holds the sets one after the other, each with the number of shingles that `sizes` names.
     """
-    order = np.argsort(tokens, kind="stable")
+    order = np.argsort(tokens)
     tokens, owner = tokens[order], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
     first = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]]) if len(tokens) else np.empty(0, np.int64)
     count = np.diff(np.r_[first, len(tokens)])
@@ -72,7 +72,7 @@ def _shared(frame: pd.DataFrame) -> pd.DataFrame:
     out = frame[frame.prints.isna()][["chunk", "payload"]].assign(counts=False)
     if len(packed) > 1:
         prints = np.concatenate([np.frombuffer(x, np.uint32) for x in packed.prints])
-        order = np.argsort(prints, kind="stable")
+        order = np.argsort(prints)
         ranked = prints[order]
         same = ranked[1:] == ranked[:-1]
         hit = np.zeros(len(prints), dtype=bool)
